@@ -95,8 +95,14 @@ def charge_rank_in_contract(subscribers: DataFrame, billing: DataFrame, limit: i
               .withColumn("charge_rank_in_contract", (F.col("above") + 1).cast("int"))
               .filter(F.col("charge_rank_in_contract") <= limit)
               .select("Contract", "MonthlyCharges", "charge_rank_in_contract"))
-    # At most `limit` distinct charges per contract survive the filter.
-    top = weighted.join(ranked, ["Contract", "MonthlyCharges"], "inner")
+    # At most `limit` distinct charges per contract survive the filter, so the
+    # ranked side is bounded by contracts x limit rows.
+    # NULL contract and NULL charge are values of their own: join null-safely.
+    r = ranked.withColumnRenamed("Contract", "r_contract").withColumnRenamed("MonthlyCharges", "r_charge")
+    top = weighted.join(
+        F.broadcast(r),
+        F.col("Contract").eqNullSafe(F.col("r_contract"))
+        & F.col("MonthlyCharges").eqNullSafe(F.col("r_charge")))
     top = top.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(F.col("m"), F.lit(limit)))))
     return (top.orderBy(F.asc_nulls_first("Contract"), "charge_rank_in_contract", KEY)
             .limit(limit)
