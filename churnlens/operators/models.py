@@ -19,9 +19,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions.columns import lenient_double
+from churnlens.operators.features import derive_features
 from churnlens.operators.encoding import DesignSpec, encoder_stage, fit_design, label_column
 from churnlens.operators.sampling import stratified_split
-from churnlens.schema import KEY
+from churnlens.schema import FEATURE_TABLE_COLUMNS, KEY
 from churnlens.session import ensure_checkpoint_dir
 from churnlens.sources.store import path_exists
 from churnlens.sources.tables import MissingInputError
@@ -29,6 +31,7 @@ from churnlens.sources.tables import MissingInputError
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 _DESIGN_COLUMN = re.compile(r"[fz]_[0-9]+")
+THRESHOLD = 0.5
 
 
 @dataclass
@@ -168,3 +171,21 @@ def top_features(values: DataFrame, column: str, n: int = 15, by_abs: bool = Tru
     return (values.orderBy(key.desc(), "feature").limit(n)
             .withColumn("rank", F.row_number().over(Window.orderBy(key.desc(), "feature")).cast("int"))
             .select("rank", "feature", F.col(column).alias("importance")))
+
+
+def score_rows(fitted, rows: DataFrame, keep: list[str], threshold: float = THRESHOLD) -> DataFrame:
+    """`keep` columns plus churn_probability (4 dp, half to even) and predicted_churn.
+
+    predicted_churn is 'Yes' when the unrounded probability is >= threshold.
+    """
+    scored = positive_probability(fitted, rows)
+    return scored.select(
+        *keep, F.bround("score", 4).alias("churn_probability"),
+        F.when(F.col("score") >= threshold, "Yes").otherwise("No").alias("predicted_churn"))
+
+
+def feed_feature_rows(feed: DataFrame) -> DataFrame:
+    """Feed records as feature-table rows: TotalCharges parsed leniently, features derived."""
+    record = feed.withColumn("TotalCharges", lenient_double("TotalCharges"))
+    extra = [c for c in feed.columns if c not in FEATURE_TABLE_COLUMNS]
+    return derive_features(record).select(*FEATURE_TABLE_COLUMNS, *extra)

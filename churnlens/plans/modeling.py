@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.functions.columns import lenient_double
 from churnlens.operators import evaluation, features, joins, models
+from churnlens.operators.models import feed_feature_rows, score_rows
 from churnlens.operators.encoding import design_matrix, fit_design
 from churnlens.operators.feed import latest_state
 from churnlens.schema import FEATURE_TABLE_COLUMNS, KEY
@@ -24,7 +24,6 @@ from churnlens.sources.store import Store
 from churnlens.sources.tables import MissingInputError, Tables
 
 FEATURES = "features"
-THRESHOLD = 0.5
 
 
 class Workspace:
@@ -202,17 +201,6 @@ def evaluate_churn_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- scoring -------------------------------------------------------------------
 
-def score_rows(fitted, rows: DataFrame, keep: list[str], threshold: float = THRESHOLD) -> DataFrame:
-    """`keep` columns plus churn_probability (4 dp, half to even) and predicted_churn.
-
-    predicted_churn is 'Yes' when the unrounded probability is >= threshold.
-    """
-    scored = models.positive_probability(fitted, rows)
-    return scored.select(
-        *keep, F.bround("score", 4).alias("churn_probability"),
-        F.when(F.col("score") >= threshold, "Yes").otherwise("No").alias("predicted_churn"))
-
-
 def export_scores(ws: Workspace) -> DataFrame:
     """Score every feature-table row with the saved logistic model; store and export CSV."""
     fitted, _ = models.load_model(ws.spark, ws.model_path(models.LOGISTIC))
@@ -230,13 +218,6 @@ def export_dashboard_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_scores(ws)
 
 
-def feed_feature_rows(feed: DataFrame) -> DataFrame:
-    """Feed records as feature-table rows: TotalCharges parsed leniently, features derived."""
-    record = feed.withColumn("TotalCharges", lenient_double("TotalCharges"))
-    extra = [c for c in feed.columns if c not in FEATURE_TABLE_COLUMNS]
-    return features.derive_features(record).select(*FEATURE_TABLE_COLUMNS, *extra)
-
-
 def score_feed_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each subscriber's latest feed record with the trained logistic model."""
     ws, _ = _features_from_tables(spark, tables_dir, "score_feed_latest_state")
