@@ -46,8 +46,13 @@ def new_workspace(spark: SparkSession, job: str) -> Workspace:
 
 def build_features(ws: Workspace, subscribers: DataFrame, service_lines: DataFrame,
                    billing: DataFrame) -> DataFrame:
-    """Store the feature table (replacing the previous one) and a CSV copy; return it."""
-    table = features.feature_table(joins.denormalize(subscribers, service_lines, billing))
+    """Store the feature table of the joined tables (replacing the previous one) and a CSV copy."""
+    return store_features(ws, joins.denormalize(subscribers, service_lines, billing))
+
+
+def store_features(ws: Workspace, records: DataFrame) -> DataFrame:
+    """Derive the features of joined records, store them and a CSV copy; return the stored table."""
+    table = features.feature_table(records)
     ws.store.write(FEATURES, table)
     stored = ws.store.read(FEATURES)
     write_csv(stored, f"{ws.root}/exports/features_csv")
