@@ -12,7 +12,7 @@ from churnlens.session import new_run_dir
 from churnlens.sources.store import Store
 from churnlens.sources.tables import Tables
 
-DEFAULT_CUTOFF = dt.datetime(2026, 4, 1, 0, 0, 0)
+DEFAULT_CUTOFF = dt.datetime(2026, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def feed_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:

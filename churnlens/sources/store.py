@@ -40,6 +40,7 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file next to `path`, then rename it over `path` in one step."""
     fs, jpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
@@ -48,9 +49,11 @@ def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(jpath.toUri(), conf)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(tmp, jpath, options)
 
 
 class Store:
