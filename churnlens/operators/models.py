@@ -82,11 +82,13 @@ def scaling_stage(scaling: list[tuple[float, float]]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
-def fit_logistic(ts: TrainingSet, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-10) -> PipelineModel:
+def fit_logistic(ts: TrainingSet, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-12) -> PipelineModel:
     """L2-penalized logistic regression on standardized features.
 
     Minimizes sum(log-loss) + |w|^2 / (2C) with an unpenalized intercept: MLlib
-    averages the loss, so regParam = 1 / (C * n_train).
+    averages the loss, so regParam = 1 / (C * n_train). The tight tolerance
+    puts every coefficient within about 1e-5 of the exact minimizer; looser
+    L-BFGS stopping leaves errors near 1e-4.
     """
     train = ts.part(False).cache()
     n_train = train.count()
