@@ -9,6 +9,7 @@ were.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -32,6 +33,7 @@ LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 _DESIGN_COLUMN = re.compile(r"[fz]_[0-9]+")
 THRESHOLD = 0.5
+ROWS_PER_OPTIMIZER_TASK = 100_000
 
 
 @dataclass
@@ -50,8 +52,13 @@ def prepare_training(features: DataFrame, test_share: float = 0.2, seed: int = 4
     spark = features.sparkSession
     ensure_checkpoint_dir(spark)
     spec = fit_design(features)
-    encoded = (encoder_stage(spec, ["*"]).transform(features.withColumn("label", label_column()))
-               .withColumn("_row", F.monotonically_increasing_id()))
+    encoded = encoder_stage(spec, ["*"]).transform(features.withColumn("label", label_column()))
+    # Training jobs run one task per partition: a small input read as a few
+    # partitions is spread over the cluster's cores first.
+    parallelism = spark.sparkContext.defaultParallelism
+    if encoded.rdd.getNumPartitions() < parallelism:
+        encoded = encoded.repartition(parallelism)
+    encoded = encoded.withColumn("_row", F.monotonically_increasing_id())
     # A reliable checkpoint fixes the row ids, so the split survives lost executors.
     encoded = encoded.checkpoint(eager=True)
     split = stratified_split(encoded, KEY, "label", test_share, seed, "_row")
@@ -90,8 +97,13 @@ def fit_logistic(ts: TrainingSet, c: float = 1.0, max_iter: int = 1000, tol: flo
     puts every coefficient within about 1e-5 of the exact minimizer; looser
     L-BFGS stopping leaves errors near 1e-4.
     """
-    train = ts.part(False).cache()
+    train = ts.part(False)
     n_train = train.count()
+    # Every L-BFGS iteration is a job with one task per partition; about
+    # ROWS_PER_OPTIMIZER_TASK rows per task keeps that overhead small on
+    # small inputs and still spreads large ones (coalesce: no shuffle).
+    tasks = max(1, min(train.rdd.getNumPartitions(), math.ceil(n_train / ROWS_PER_OPTIMIZER_TASK)))
+    train = train.coalesce(tasks).cache()
     scaling = fit_scaling(train, ts.spec)
     scaler = scaling_stage(scaling)
     assembler = _assembler(ts.spec, "z")
@@ -105,7 +117,7 @@ def fit_logistic(ts: TrainingSet, c: float = 1.0, max_iter: int = 1000, tol: flo
 
 
 def fit_forest(ts: TrainingSet, num_trees: int = 200, max_depth: int = 30, seed: int = 42,
-               max_bins: int = 64) -> PipelineModel:
+               max_bins: int = 32) -> PipelineModel:
     """Random forest on unscaled features: Gini, bootstrap, sqrt(p) features per split."""
     train = ts.part(False).cache()
     assembler = _assembler(ts.spec, "f")

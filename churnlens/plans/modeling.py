@@ -120,17 +120,25 @@ def train_models(ws: Workspace, which=(models.LOGISTIC, models.FOREST), num_tree
     counts = ts.rows.agg(
         F.count_if(~F.col("is_test")).alias("train_rows"), F.count_if("is_test").alias("test_rows"),
         F.count_if(F.col("is_test") & (F.col("label") == 1)).alias("test_churned")).first()
-    summaries = []
+    fitted_models = {}
     for name in which:
         if name == models.LOGISTIC:
             fitted = models.fit_logistic(ts)
         else:
             fitted = models.fit_forest(ts, num_trees=num_trees, max_depth=max_depth)
         models.save_model(fitted, ts.spec, ws.model_path(name))
-        scored = models.positive_probability(fitted, test).select(
-            F.lit(name).alias("model"), "label", "score", "prediction")
-        auc = evaluation.roc_auc(scored).first()["roc_auc"]
-        summaries.append((name, counts["train_rows"], counts["test_rows"], counts["test_churned"], auc))
+        fitted_models[name] = fitted
+    # Score the holdout once per model and store it: the AUC plan reads the
+    # scores several times, and a forest's predictions are costly to repeat.
+    scored = reduce(DataFrame.unionByName, [
+        models.positive_probability(fitted, test).select(KEY, F.lit(name).alias("model"), "label", "score",
+                                                         "prediction")
+        for name, fitted in fitted_models.items()])
+    ws.store.write("training_holdout_scores", scored)
+    aucs = {r["model"]: r["roc_auc"] for r in
+            evaluation.roc_auc(ws.store.read("training_holdout_scores")).collect()}
+    summaries = [(name, counts["train_rows"], counts["test_rows"], counts["test_churned"], aucs.get(name))
+                 for name in which]
     return ws.spark.createDataFrame(
         summaries, "model string, train_rows bigint, test_rows bigint, test_churned bigint, holdout_auc double")
 
