@@ -259,3 +259,19 @@ def model_comparison(scored: DataFrame) -> DataFrame:
             .withColumn("auc_rank", F.rank().over(order).cast("int"))
             .withColumn("is_best", F.row_number().over(best) == 1)
             .orderBy("auc_rank", "model"))
+
+
+def score_runs(risk_scores: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per model and scoring run: subscribers scored, NULL scores, mean score and predicted churners.
+
+    Copies of a (customer, model, run) row count once. Comparing a model's runs
+    shows drift between a main run and a later re-scoring.
+    """
+    rows = risk_scores.dropDuplicates([KEY, "model", "run_id"])
+    return (rows.groupBy("model", "run_id")
+            .agg(F.count(F.lit(1)).alias("scored"),
+                 F.count_if(F.col("churn_probability").isNull()).alias("null_scores"),
+                 F.avg("churn_probability").alias("mean_probability"),
+                 F.count_if(F.col("churn_probability") >= threshold).alias("predicted_churners"),
+                 F.min("scored_at").alias("first_scored_at"), F.max("scored_at").alias("last_scored_at"))
+            .orderBy("model", "run_id"))

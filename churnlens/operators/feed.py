@@ -159,3 +159,18 @@ def lenient_total_charges(feed: DataFrame) -> DataFrame:
     """TotalCharges text and its parsed value, one row per distinct record."""
     return (distinct_records(feed.select("record_id", "TotalCharges"))
             .select("record_id", "TotalCharges", lenient_double("TotalCharges").alias("total_charges")))
+
+
+def attribute_changes(feed: DataFrame, key: str = KEY, attributes: list[str] = HISTORY_ATTRIBUTES) -> DataFrame:
+    """Per attribute: consecutive record pairs of a key whose value changed (NULL-safe), pairs
+    compared, and keys with at least one change."""
+    n = with_neighbors(distinct_records(feed).select(key, *ORDER, *attributes), attributes, key)
+    pairs = n.filter("has_prev")
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), (~F.col(a).eqNullSafe(F.col(f"prev_{a}"))).alias("changed"))
+        for a in attributes]))
+    long = pairs.select(key, stacked.alias("s")).select(key, "s.attribute", "s.changed")
+    return (long.groupBy("attribute")
+            .agg(F.count_if("changed").alias("changes"), F.count(F.lit(1)).alias("pairs"),
+                 F.count_distinct(F.when(F.col("changed"), F.col(key))).alias("subscribers"))
+            .orderBy(F.desc("changes"), "attribute"))

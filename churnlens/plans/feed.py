@@ -94,3 +94,8 @@ def merge_feed_into_subscribers(spark: SparkSession, tables_dir: str,
     merged = merge.merge_latest_into(store.read("subscribers"), feed.latest_state(t.subscriber_feed))
     store.write("subscribers", merged)
     return store.read("subscribers")
+
+
+def feed_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each attribute changes between consecutive feed records of a subscriber."""
+    return feed.attribute_changes(Tables(spark, tables_dir).subscriber_feed)

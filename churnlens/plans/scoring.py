@@ -93,3 +93,8 @@ def predicted_revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame
     """Revenue of predicted churners by payment method."""
     t, scores = _dashboard(spark, tables_dir)
     return risk.predicted_revenue_at_risk(scores, t.subscribers, t.billing_accounts)
+
+
+def score_runs_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per deployed model and scoring run: volume, NULL scores, mean score and predicted churners."""
+    return evaluation.score_runs(Tables(spark, tables_dir).risk_scores)
