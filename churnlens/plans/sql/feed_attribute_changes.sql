@@ -23,26 +23,26 @@ WITH d AS (SELECT DISTINCT * FROM subscriber_feed), p AS (
          LAG(Churn) OVER w AS prev_Churn
   FROM d WINDOW w AS (PARTITION BY customerID ORDER BY as_of, received_at, record_id)
 ), q AS (SELECT * FROM p WHERE rn > 1), l AS (
-  SELECT 'gender' AS attribute, customerID, gender IS DISTINCT FROM qrev_gender AS changed FROM q
-  UNION ALL SELECT 'SeniorCitizen' AS attribute, customerID, SeniorCitizen IS DISTINCT FROM qrev_SeniorCitizen AS changed FROM q
-  UNION ALL SELECT 'Partner' AS attribute, customerID, Partner IS DISTINCT FROM qrev_Partner AS changed FROM q
-  UNION ALL SELECT 'Dependents' AS attribute, customerID, Dependents IS DISTINCT FROM qrev_Dependents AS changed FROM q
-  UNION ALL SELECT 'tenure' AS attribute, customerID, tenure IS DISTINCT FROM qrev_tenure AS changed FROM q
-  UNION ALL SELECT 'PhoneService' AS attribute, customerID, PhoneService IS DISTINCT FROM qrev_PhoneService AS changed FROM q
-  UNION ALL SELECT 'MultipleLines' AS attribute, customerID, MultipleLines IS DISTINCT FROM qrev_MultipleLines AS changed FROM q
-  UNION ALL SELECT 'InternetService' AS attribute, customerID, InternetService IS DISTINCT FROM qrev_InternetService AS changed FROM q
-  UNION ALL SELECT 'OnlineSecurity' AS attribute, customerID, OnlineSecurity IS DISTINCT FROM qrev_OnlineSecurity AS changed FROM q
-  UNION ALL SELECT 'OnlineBackup' AS attribute, customerID, OnlineBackup IS DISTINCT FROM qrev_OnlineBackup AS changed FROM q
-  UNION ALL SELECT 'DeviceProtection' AS attribute, customerID, DeviceProtection IS DISTINCT FROM qrev_DeviceProtection AS changed FROM q
-  UNION ALL SELECT 'TechSupport' AS attribute, customerID, TechSupport IS DISTINCT FROM qrev_TechSupport AS changed FROM q
-  UNION ALL SELECT 'StreamingTV' AS attribute, customerID, StreamingTV IS DISTINCT FROM qrev_StreamingTV AS changed FROM q
-  UNION ALL SELECT 'StreamingMovies' AS attribute, customerID, StreamingMovies IS DISTINCT FROM qrev_StreamingMovies AS changed FROM q
-  UNION ALL SELECT 'Contract' AS attribute, customerID, Contract IS DISTINCT FROM qrev_Contract AS changed FROM q
-  UNION ALL SELECT 'PaperlessBilling' AS attribute, customerID, PaperlessBilling IS DISTINCT FROM qrev_PaperlessBilling AS changed FROM q
-  UNION ALL SELECT 'PaymentMethod' AS attribute, customerID, PaymentMethod IS DISTINCT FROM qrev_PaymentMethod AS changed FROM q
-  UNION ALL SELECT 'MonthlyCharges' AS attribute, customerID, MonthlyCharges IS DISTINCT FROM qrev_MonthlyCharges AS changed FROM q
-  UNION ALL SELECT 'TotalCharges' AS attribute, customerID, TotalCharges IS DISTINCT FROM qrev_TotalCharges AS changed FROM q
-  UNION ALL SELECT 'Churn' AS attribute, customerID, Churn IS DISTINCT FROM qrev_Churn AS changed FROM q
+  SELECT 'gender' AS attribute, customerID, gender IS DISTINCT FROM prev_gender AS changed FROM q
+  UNION ALL SELECT 'SeniorCitizen' AS attribute, customerID, SeniorCitizen IS DISTINCT FROM prev_SeniorCitizen AS changed FROM q
+  UNION ALL SELECT 'Partner' AS attribute, customerID, Partner IS DISTINCT FROM prev_Partner AS changed FROM q
+  UNION ALL SELECT 'Dependents' AS attribute, customerID, Dependents IS DISTINCT FROM prev_Dependents AS changed FROM q
+  UNION ALL SELECT 'tenure' AS attribute, customerID, tenure IS DISTINCT FROM prev_tenure AS changed FROM q
+  UNION ALL SELECT 'PhoneService' AS attribute, customerID, PhoneService IS DISTINCT FROM prev_PhoneService AS changed FROM q
+  UNION ALL SELECT 'MultipleLines' AS attribute, customerID, MultipleLines IS DISTINCT FROM prev_MultipleLines AS changed FROM q
+  UNION ALL SELECT 'InternetService' AS attribute, customerID, InternetService IS DISTINCT FROM prev_InternetService AS changed FROM q
+  UNION ALL SELECT 'OnlineSecurity' AS attribute, customerID, OnlineSecurity IS DISTINCT FROM prev_OnlineSecurity AS changed FROM q
+  UNION ALL SELECT 'OnlineBackup' AS attribute, customerID, OnlineBackup IS DISTINCT FROM prev_OnlineBackup AS changed FROM q
+  UNION ALL SELECT 'DeviceProtection' AS attribute, customerID, DeviceProtection IS DISTINCT FROM prev_DeviceProtection AS changed FROM q
+  UNION ALL SELECT 'TechSupport' AS attribute, customerID, TechSupport IS DISTINCT FROM prev_TechSupport AS changed FROM q
+  UNION ALL SELECT 'StreamingTV' AS attribute, customerID, StreamingTV IS DISTINCT FROM prev_StreamingTV AS changed FROM q
+  UNION ALL SELECT 'StreamingMovies' AS attribute, customerID, StreamingMovies IS DISTINCT FROM prev_StreamingMovies AS changed FROM q
+  UNION ALL SELECT 'Contract' AS attribute, customerID, Contract IS DISTINCT FROM prev_Contract AS changed FROM q
+  UNION ALL SELECT 'PaperlessBilling' AS attribute, customerID, PaperlessBilling IS DISTINCT FROM prev_PaperlessBilling AS changed FROM q
+  UNION ALL SELECT 'PaymentMethod' AS attribute, customerID, PaymentMethod IS DISTINCT FROM prev_PaymentMethod AS changed FROM q
+  UNION ALL SELECT 'MonthlyCharges' AS attribute, customerID, MonthlyCharges IS DISTINCT FROM prev_MonthlyCharges AS changed FROM q
+  UNION ALL SELECT 'TotalCharges' AS attribute, customerID, TotalCharges IS DISTINCT FROM prev_TotalCharges AS changed FROM q
+  UNION ALL SELECT 'Churn' AS attribute, customerID, Churn IS DISTINCT FROM prev_Churn AS changed FROM q
 )
 SELECT attribute, CAST(COUNT(*) FILTER (WHERE changed) AS BIGINT) AS changes, CAST(COUNT(*) AS BIGINT) AS pairs,
        CAST(COUNT(DISTINCT CASE WHEN changed THEN customerID END) AS BIGINT) AS subscribers
