@@ -1,20 +1,24 @@
 """Churn classifiers: logistic regression on standardized features and a random forest.
 
-A fitted model is one MLlib PipelineModel: the encoding stage (levels and fill
-values), for the linear model a scaling stage (training means and population
-deviations), the vector assembler and the classifier. Saving and loading the
+A fitted model is one MLlib PipelineModel. The logistic model is the encoding
+stage (levels and fill values), a scaling stage (training means and population
+deviations) and a scoring stage holding its coefficients; the forest is the
+encoding stage, the vector assembler and MLlib's forest. Saving and loading the
 pipeline keeps all of it, so any later batch is scored as the training rows
-were.
+were; every stage but the forest is a SQL expression compiled on the JVM.
 """
 
 from __future__ import annotations
 
-import math
+import json
 import re
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +37,7 @@ LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 _DESIGN_COLUMN = re.compile(r"[fz]_[0-9]+")
 THRESHOLD = 0.5
-ROWS_PER_OPTIMIZER_TASK = 100_000
+LINEAR_SCORE = "p_churn"
 
 
 @dataclass
@@ -89,31 +93,79 @@ def scaling_stage(scaling: list[tuple[float, float]]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
-def fit_logistic(ts: TrainingSet, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-12) -> PipelineModel:
-    """L2-penalized logistic regression on standardized features.
+def _newton_partials(w: np.ndarray, means: np.ndarray, scales: np.ndarray):
+    """Per-partition gradient, Hessian and loss of the logistic log-likelihood at `w`."""
+    p = len(means)
+
+    def partials(batches):
+        g = np.zeros(p + 1)
+        h = np.zeros((p + 1, p + 1))
+        loss = 0.0
+        for pdf in batches:
+            x = (np.stack(pdf["x"].to_numpy()) - means) / scales
+            x = np.hstack([x, np.ones((len(x), 1))])
+            y = pdf["label"].to_numpy(dtype=float)
+            margin = x @ w
+            prob = 0.5 * (1.0 + np.tanh(0.5 * margin))
+            g += x.T @ (prob - y)
+            h += (x * (prob * (1.0 - prob))[:, None]).T @ x
+            loss += float(np.sum(np.logaddexp(0.0, margin) - y * margin))
+        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "loss": [loss]})
+
+    return partials
+
+
+def _sum_partials(a, b):
+    return a[0] + b[0], a[1] + b[1], a[2] + b[2]
 
-    Minimizes sum(log-loss) + |w|^2 / (2C) with an unpenalized intercept: MLlib
-    averages the loss, so regParam = 1 / (C * n_train). The tight tolerance
-    puts every coefficient within about 1e-5 of the exact minimizer; looser
-    L-BFGS stopping leaves errors near 1e-4.
+
+def fit_logistic(ts: TrainingSet, c: float = 1.0, max_iter: int = 50, tol: float = 1e-10) -> PipelineModel:
+    """L2-penalized logistic regression on standardized features, solved by Newton's method.
+
+    Minimizes sum(log-loss) + |w|^2 / (2C) with an unpenalized intercept. Each
+    iteration is one pass over the training rows: every partition returns its
+    gradient and Hessian (p + 1 and (p + 1)^2 numbers), a tree reduction sums
+    them, and the driver solves the (p + 1)-square Newton system. The penalty
+    makes the objective strictly convex, so a handful of passes reach the
+    exact minimizer, where L-BFGS would need hundreds.
     """
-    train = ts.part(False)
-    n_train = train.count()
-    # Every L-BFGS iteration is a job with one task per partition; about
-    # ROWS_PER_OPTIMIZER_TASK rows per task keeps that overhead small on
-    # small inputs and still spreads large ones (coalesce: no shuffle).
-    tasks = max(1, min(train.rdd.getNumPartitions(), math.ceil(n_train / ROWS_PER_OPTIMIZER_TASK)))
-    train = train.coalesce(tasks).cache()
-    scaling = fit_scaling(train, ts.spec)
-    scaler = scaling_stage(scaling)
-    assembler = _assembler(ts.spec, "z")
-    assembled = assembler.transform(scaler.transform(train))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, tol=tol,
-                            regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, family="binomial")
-    fitted = lr.fit(assembled)
+    spec = ts.spec
+    scaling = fit_scaling(ts.part(False), spec)
+    # One array column per row: a single Arrow list per batch instead of p columns.
+    train = ts.part(False).select(F.array(*[f"f_{i}" for i in range(spec.size)]).alias("x"), "label").cache()
+    means = np.array([m for m, _ in scaling])
+    scales = np.array([s for _, s in scaling])
+    p = spec.size
+    penalty = np.full(p + 1, 1.0 / c)
+    penalty[-1] = 0.0
+    w = np.zeros(p + 1)
+    schema = "g array<double>, h array<double>, loss double"
+    iterations = 0
+    for iterations in range(1, max_iter + 1):
+        parts = train.mapInPandas(_newton_partials(w, means, scales), schema)
+        g, h, _loss = parts.rdd.map(
+            lambda r: (np.array(r["g"]), np.array(r["h"]), r["loss"])).treeReduce(_sum_partials)
+        grad = g + penalty * w
+        hess = h.reshape(p + 1, p + 1) + np.diag(penalty)
+        step = np.linalg.solve(hess, grad)
+        w = w - step
+        if np.max(np.abs(step)) < tol:
+            break
     train.unpersist()
-    return PipelineModel(stages=[encoder_stage(ts.spec, ["*"]), scaler, assembler, fitted])
+    model = PipelineModel(stages=[encoder_stage(spec, ["*"]), scaling_stage(scaling),
+                                  linear_score_stage(w[:-1], w[-1])])
+    model.linear_terms = (w[:-1].tolist(), float(w[-1]))
+    model.iterations = iterations
+    return model
+
+
+def linear_score_stage(coefficients, intercept: float) -> SQLTransformer:
+    """Probability of class 1 from standardized entries z_i, and prediction = p > 0.5."""
+    terms = " + ".join(f"({float(v)!r}) * z_{i}" for i, v in enumerate(coefficients))
+    margin = f"({float(intercept)!r})" + (f" + {terms}" if terms else "")
+    inner = f"SELECT *, 1.0D / (1.0D + EXP(-({margin}))) AS {LINEAR_SCORE} FROM __THIS__"
+    return SQLTransformer(statement=(
+        f"SELECT *, CASE WHEN {LINEAR_SCORE} > 0.5 THEN 1.0D ELSE 0.0D END AS prediction FROM ({inner})"))
 
 
 def fit_forest(ts: TrainingSet, num_trees: int = 200, max_depth: int = 30, seed: int = 42,
@@ -139,30 +191,36 @@ def positive_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
     df = df.drop(*[c for c in df.columns if _DESIGN_COLUMN.fullmatch(c)])
     cols = df.columns
     out = model.transform(df)
-    return out.select(*cols, vector_to_array("probability")[1].alias("score"),
-                      F.col("prediction").cast("int").alias("prediction"))
+    score = F.col(LINEAR_SCORE) if LINEAR_SCORE in out.columns else vector_to_array("probability")[1]
+    return out.select(*cols, score.alias("score"), F.col("prediction").cast("int").alias("prediction"))
 
 
 def save_model(model: PipelineModel, spec: DesignSpec, path: str) -> None:
-    model.write().overwrite().save(f"{path}/pipeline")
+    """Save the stages, the design (levels, names) and, for a linear model, its terms."""
+    model.write().overwrite().save(f"{path}/stages")
     spark = SparkSession.getActiveSession()
-    (spark.createDataFrame([(spec.to_json(),)], "design string").coalesce(1)
+    terms = json.dumps(getattr(model, "linear_terms", None))
+    (spark.createDataFrame([(spec.to_json(), terms)], "design string, linear string").coalesce(1)
      .write.mode("overwrite").json(f"{path}/design"))
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, DesignSpec]:
     """Load a saved model; a missing model is an error naming the training job."""
-    if not path_exists(spark, f"{path}/pipeline"):
+    if not path_exists(spark, f"{path}/stages"):
         raise MissingInputError(f"no saved model at {path}; run the train_churn_models job first")
-    spec = DesignSpec.from_json(spark.read.json(f"{path}/design").first()["design"])
-    return PipelineModel.load(f"{path}/pipeline"), spec
+    meta = spark.read.schema("design string, linear string").json(f"{path}/design").first()
+    model = PipelineModel.load(f"{path}/stages")
+    terms = json.loads(meta["linear"]) if meta["linear"] else None
+    if terms:
+        model.linear_terms = (terms[0], terms[1])
+    return model, DesignSpec.from_json(meta["design"])
 
 
 def linear_coefficients(model: PipelineModel, spec: DesignSpec) -> DataFrame:
     """Standardized coefficients by feature name, plus '(intercept)'."""
-    lr = model.stages[-1]
-    rows = list(zip(spec.names, [float(v) for v in lr.coefficients.toArray()]))
-    rows.append(("(intercept)", float(lr.intercept)))
+    coefficients, intercept = model.linear_terms
+    rows = list(zip(spec.names, [float(v) for v in coefficients]))
+    rows.append(("(intercept)", float(intercept)))
     spark = SparkSession.getActiveSession()
     return spark.createDataFrame(rows, "feature string, coefficient double")
 

@@ -95,6 +95,7 @@ def test_quantiles_within_rank_error(spark, sf01):
 
 
 def test_validation_rules_on_made_up_records(spark):
+    # Records made up for the test, several deliberately broken (bad key, category, number, total).
     t0 = dt.datetime(2026, 1, 1)
     ok = ("1234-ABCDE", "Male", 0, "No", "No", 3, "Yes", "No", "DSL", "No", "No", "No", "No", "No", "No",
           "One year", "Yes", "Mailed check", 50.0, " 150.5 ", "No", t0, t0, "f", 1)

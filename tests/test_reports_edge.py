@@ -1,4 +1,4 @@
-"""Report and audit semantics on small made-up tables with repeats, NULLs and ties."""
+"""Report and audit semantics on small tables made up for the test, with repeats, NULLs and ties."""
 
 from churnlens.operators import quality, reports
 from churnlens.schema import BILLING_SCHEMA, SUBSCRIBERS_SCHEMA
