@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -39,6 +41,10 @@ _DESIGN_COLUMN = re.compile(r"[fz]_[0-9]+")
 THRESHOLD = 0.5
 LINEAR_SCORE = "p_churn"
 
+# The Newton fit runs functions of this module in Python workers; pickling them
+# by value means workers need only NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class TrainingSet:
