@@ -44,3 +44,22 @@ def test_logistic_holdout_quality(spark, sf01, name, bar):
     metrics = {r["model"]: r for r in modeling.evaluate_models(ws, which=(name,)).collect()}
     assert metrics[name]["accuracy"] >= 0.74 and metrics[name]["roc_auc"] == pytest.approx(
         summary[name]["holdout_auc"], abs=1e-12)
+
+
+def test_binned_auc_close_to_exact_on_deployed_scores(spark, sf01):
+    from churnlens.plans import scoring
+
+    exact = {r["model"]: r for r in scoring.roc_auc_by_model(spark, sf01).collect()}
+    approx = {r["model"]: r for r in scoring.approx_roc_auc_by_model(spark, sf01).collect()}
+    assert set(exact) == set(approx)
+    for model, r in approx.items():
+        assert (r["positives"], r["negatives"]) == (exact[model]["positives"], exact[model]["negatives"])
+        assert abs(r["approx_roc_auc"] - exact[model]["roc_auc"]) <= 0.005
+
+
+def test_forest_importances_properties(spark, sf01):
+    rows = modeling.random_forest_importances(spark, sf01).orderBy("rank").collect()
+    values = [r["importance"] for r in rows]
+    assert [r["rank"] for r in rows] == list(range(1, 16))
+    assert all(v >= 0 for v in values) and values == sorted(values, reverse=True) and sum(values) <= 1 + 1e-12
+    assert "tenure" in [r["feature"] for r in rows[:5]]
