@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.columns import lenient_double
+from churnlens.functions.columns import lenient_double, pct_1dp
 from churnlens.schema import FEED_COLUMNS, KEY, RAW_COLUMNS
 
 ORDER = ["as_of", "received_at", "record_id"]
@@ -174,3 +174,19 @@ def attribute_changes(feed: DataFrame, key: str = KEY, attributes: list[str] = H
             .agg(F.count_if("changed").alias("changes"), F.count(F.lit(1)).alias("pairs"),
                  F.count_distinct(F.when(F.col("changed"), F.col(key))).alias("subscribers"))
             .orderBy(F.desc("changes"), "attribute"))
+
+
+def monthly_churn_rate(feed: DataFrame, key: str = KEY) -> DataFrame:
+    """Per UTC calendar month of as_of: keys with a record that month, keys whose last record of the
+    month has Churn exactly 'Yes', and their share in percent (1 dp, half up).
+
+    A key's last record of a month is a mergeable max per (key, month), so a hot
+    key is reduced on the map side.
+    """
+    month = F.date_trunc("month", F.to_timestamp(utc_date("as_of"))).cast("date")
+    last = (feed.withColumn("month", month).groupBy(key, "month")
+            .agg(F.max(F.struct(*[F.col(c) for c in ORDER], F.col("Churn"))).alias("r")))
+    out = last.groupBy("month").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.count_if(F.coalesce(F.col("r.Churn") == "Yes", F.lit(False))).alias("churned"))
+    return out.withColumn("churn_rate_pct", pct_1dp("churned", "subscribers")).orderBy("month")

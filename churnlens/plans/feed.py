@@ -99,3 +99,8 @@ def merge_feed_into_subscribers(spark: SparkSession, tables_dir: str,
 def feed_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each attribute changes between consecutive feed records of a subscriber."""
     return feed.attribute_changes(Tables(spark, tables_dir).subscriber_feed)
+
+
+def feed_monthly_churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly churn trend from the feed: subscribers seen, churned at month end, and the rate."""
+    return feed.monthly_churn_rate(Tables(spark, tables_dir).subscriber_feed)
