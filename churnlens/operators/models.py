@@ -75,6 +75,21 @@ def prepare_training(features: DataFrame, test_share: float = 0.2, seed: int = 4
     return TrainingSet(spec, split.checkpoint(eager=True))
 
 
+def split_labels(features: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """(key, label, is_test) of the same exact split, without encoding the design.
+
+    Only the key, the label and a stable row id are checkpointed.
+    """
+    spark = features.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = features.select(KEY, label_column().alias("label"))
+    parallelism = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
+    rows = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return stratified_split(rows, KEY, "label", test_share, seed, "_row").select(KEY, "label", "is_test")
+
+
 def _assembler(spec: DesignSpec, prefix: str) -> VectorAssembler:
     return VectorAssembler(inputCols=[f"{prefix}_{i}" for i in range(spec.size)], outputCol="features",
                            handleInvalid="keep")

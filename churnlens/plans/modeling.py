@@ -97,8 +97,7 @@ def encode_design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stratified_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded, exact 80/20 split of the design rows keeping each class's share."""
     _, table = _features_from_tables(spark, tables_dir, "stratified_holdout_split")
-    ts = models.prepare_training(table)
-    return ts.rows.select(KEY, "label", "is_test")
+    return models.split_labels(table)
 
 
 def feature_scaling_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
