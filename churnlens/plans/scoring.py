@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import evaluation, risk
+from churnlens.session import ensure_checkpoint_dir
 from churnlens.sources.tables import Tables
 
 
@@ -15,7 +16,14 @@ def latest_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored(spark, tables_dir):
-    return evaluation.as_scored(latest_risk_scores(spark, tables_dir))
+    """The scored set, written once to the checkpoint folder.
+
+    Metric plans read it many times (ROC ranges, offsets, common customers);
+    without the checkpoint each read would scan and aggregate the score table
+    again.
+    """
+    ensure_checkpoint_dir(spark)
+    return evaluation.as_scored(latest_risk_scores(spark, tables_dir)).checkpoint(eager=True)
 
 
 def confusion_matrix_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
