@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.labelled import label_counts, sample_by_label, sigmoid
+from churnlens.llm.words import distinct
+from churnlens.session import ensure_checkpoint_dir
 
 TRAINING_ROWS = 5000  # labelled texts per class
 LEAST_TEXTS = 5  # a feature must occur in so many of them
@@ -143,34 +145,41 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 swaps.append([f"{a} {b}" for a, b in identity_swaps(text or "", kinds)])
             yield pd.DataFrame({"label": pdf["label"], "features": features, "swaps": swaps})
 
+    ensure_checkpoint_dir(docs.sparkSession)
     rows = (docs.join(F.broadcast(chosen), id_col).select(F.col("_label").alias("label"), F.col(text_col).alias("text"))
-            .mapInPandas(extract, "label int, features array<bigint>, swaps array<string>").toPandas())
-    y = rows["label"].to_numpy(dtype=float)
-    if len(set(y)) < 2:
+            .mapInPandas(extract, "label int, features array<bigint>, swaps array<string>").checkpoint())
+    classes = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
+    if len(classes) < 2:
         return ToxicityModel(float(np.log((counts[1] + 1) / (counts[0] + 1))))
-    sizes = rows["features"].map(len).to_numpy()
-    row = np.repeat(np.arange(len(rows)), sizes)
-    names, column = np.unique(np.concatenate(rows["features"].to_numpy()).astype(np.int64), return_inverse=True)
+    pairs = rows.select(F.explode("swaps").alias("pair")).groupBy("pair").count().collect()
+    sides = [tuple(word_features(term) for term in pair["pair"].split(" ")) for pair in pairs]
 
     # Keep what tells the classes apart, and all features of identity terms that the labelled texts hold.
-    toxic, clean = (np.bincount(column[y[row] == k], minlength=len(names)) / max(1, (y == k).sum()) for k in (1, 0))
-    together = np.bincount(column, minlength=len(names)) / len(y)
-    error = np.sqrt(np.maximum(together, 1e-12) * (1 / (y == 1).sum() + 1 / (y == 0).sum()))
-    kept = (np.bincount(column, minlength=len(names)) >= LEAST_TEXTS) & (np.abs(toxic - clean) >= LEAST_Z * error)
-    pairs = pd.Series([s for swaps in rows["swaps"] for s in swaps], dtype=object).value_counts()
-    sides = [tuple(word_features(term) for term in pair.split(" ")) for pair in pairs.index]
-    kept |= np.isin(names, [f for pair in sides for side in pair for f in side])
-    names, place = names[kept], np.cumsum(kept) - 1
-    inside = kept[column]
-    n = len(names)
-    texts = SparseRows(np.concatenate([row[inside], np.arange(len(y))]),
-                       np.concatenate([place[column[inside]], np.full(len(y), n)]), (len(y), n + 1))
+    toxic, clean = classes[1], classes[0]
+    found = (rows.select("label", F.explode("features").alias("feature")).groupBy("feature")
+             .agg(F.count("*").alias("times"), F.sum("label").alias("toxic")))
+    error = F.sqrt(F.col("times") / (toxic + clean) * (1 / toxic + 1 / clean))
+    apart = F.abs(F.col("toxic") / toxic - (F.col("times") - F.col("toxic")) / clean) >= LEAST_Z * error
+    useful = found.filter((F.col("times") >= LEAST_TEXTS) & apart).select("feature").toPandas()["feature"]
+    names = distinct(np.concatenate([useful.to_numpy(np.int64), np.array(
+        [f for pair in sides for side in pair for f in side], dtype=np.int64)]))
+
+    def select(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"label": pdf["label"], "columns": [
+                np.searchsorted(names, f[np.isin(f, names)]).tolist() for f in pdf["features"]]})
+
+    texts = rows.mapInPandas(select, "label int, columns array<int>").toPandas()
+    y, n = texts["label"].to_numpy(dtype=float), len(names)
+    row = np.repeat(np.arange(len(y)), texts["columns"].map(len))
+    design = SparseRows(np.concatenate([row, np.arange(len(y))]),
+                        np.concatenate([*texts["columns"], np.full(len(y), n)]).astype(np.int64), (len(y), n + 1))
 
     known = {int(name): i for i, name in enumerate(names)}
-    change = [(i, known[f], sign * np.sqrt(times)) for i, (pair, times) in enumerate(zip(sides, pairs))
-              for sign, side in ((-1, pair[0]), (1, pair[1])) for f in side if f in known]
+    change = [(i, known[f], sign * np.sqrt(times["count"])) for i, (pair, times) in enumerate(zip(sides, pairs))
+              for sign, side in ((-1, pair[0]), (1, pair[1])) for f in side]
     at, of, by = (np.array(v) for v in zip(*change)) if change else (np.empty(0, int), np.empty(0, int), np.empty(0))
-    w = fit(texts, y, SparseRows(at, of, (len(sides), n + 1), by), swap_penalty)
+    w = fit(design, y, SparseRows(at, of, (len(sides), n + 1), by), swap_penalty)
     shift = np.log(counts[1] / counts[0]) - np.log(y.mean() / (1 - y.mean()))
     return ToxicityModel(float(w[-1] + shift), {int(f): float(v) for f, v in zip(names, w) if v})
 
@@ -192,7 +201,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
                     if weight is None:
                         weight = cache[word] = sum(model.weights.get(f, 0.0) for f in word_features(word))
                     margins[i] += weight
-            if len(cache) > 500_000:  # words keep their weights; only the memory is freed
+            if len(cache) > 100_000:  # words keep their weights; only the memory is freed
                 cache.clear()
             yield pdf.assign(toxicity=sigmoid(margins))
 
