@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED = 1_000_000  # beginnings of parts that a task keeps before it starts anew
+REMEMBERED = 500_000  # beginnings of parts that a task keeps before it starts anew
 _PART = re.compile(r" *[A-Za-zÀ-ɏ]+| *[^ A-Za-zÀ-ɏ]+| +")
 _INFINITY = float("inf")
 

@@ -74,7 +74,7 @@ class WordHasher:
         return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), begins)
 
 
-def slices(texts, limit: int = 4 << 20):
+def slices(texts, limit: int = 1 << 20):
     """Row ranges (start, end) whose texts hold about `limit` characters together; at least one row each."""
     start = size = 0
     for i, text in enumerate(texts):
