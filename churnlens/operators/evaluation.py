@@ -118,11 +118,11 @@ def roc_auc(scored: DataFrame, ranges: int = SCORE_RANGES) -> DataFrame:
     r = descending_running_counts(score_counts(scored), ranges)
     out = r.groupBy("model").agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        F.sum(F.col("neg") * (F.col("pos_above") + F.col("pos") / 2.0)).alias("area"))
+        F.sum(F.col("neg").cast("double") * (F.col("pos_above") + F.col("pos") / 2.0)).alias("area"))
     return out.select(
         "model", F.col("positives").cast("long"), F.col("negatives").cast("long"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("area") / (F.col("positives") * F.col("negatives"))).alias("roc_auc"))
+               F.col("area") / F.col("positives").cast("double") / F.col("negatives")).alias("roc_auc"))
 
 
 def approx_roc_auc(scored: DataFrame, bins: int = 1 << 16) -> DataFrame:

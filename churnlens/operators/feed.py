@@ -147,10 +147,11 @@ def approx_distinct_by_day(feed: DataFrame, key: str = KEY, lg_config_k: int = 1
     """Estimated distinct keys per UTC event date, from mergeable HLL sketches.
 
     Small days are counted exactly by the sketch's list mode; large ones have a
-    relative standard error of about 1.04 / 2^(lg_config_k / 2).
+    relative standard error of about 1.04 / 2^(lg_config_k / 2). The sketch skips
+    empty text, so a constant character stands before every key.
     """
     return (feed.groupBy(utc_date("as_of").alias("as_of_date"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("k"), F.col(key)), lg_config_k)).cast("double")
                  .alias("approx_subscribers"))
             .orderBy("as_of_date"))
 

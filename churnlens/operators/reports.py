@@ -92,9 +92,8 @@ def charge_rank_in_contract(subscribers: DataFrame, billing: DataFrame, limit: i
     ranked = (per_charge
               .withColumn("above", F.coalesce(F.sum("w").over(
                   order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("charge_rank_in_contract", (F.col("above") + 1).cast("int"))
-              .filter(F.col("charge_rank_in_contract") <= limit)
-              .select("Contract", "MonthlyCharges", "charge_rank_in_contract"))
+              .filter(F.col("above") < limit)  # before the cast: counts may exceed an int
+              .select("Contract", "MonthlyCharges", (F.col("above") + 1).cast("int").alias("charge_rank_in_contract")))
     # At most `limit` distinct charges per contract survive the filter, so the
     # ranked side is bounded by contracts x limit rows.
     # NULL contract and NULL charge are values of their own: join null-safely.

@@ -12,8 +12,8 @@ from churnlens.schema import CATEGORY_LEVELS, KEY
 
 # Rule names in reporting order.
 RULES = ["bad_key", "bad_category", "bad_number", "bad_total"]
-KEY_PATTERN = r"^[0-9]{4}-[A-Z]{5}$"
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+KEY_PATTERN = r"^[0-9]{4}-[A-Z]{5}\z"
+DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 CATEGORY_ORDER = [
     "gender", "Partner", "Dependents", "PhoneService", "MultipleLines", "InternetService",
     "OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV",

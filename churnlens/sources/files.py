@@ -14,6 +14,6 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     out = df.coalesce(1) if single_file else df
     # Spark trims white space on CSV write by default; values such as ' Yes' must survive.
     (out.write.mode("overwrite").option("header", True).option("nullValue", "")
-     .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+     .option("emptyValue", "").option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path

@@ -39,6 +39,7 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     try:
         return (spark.read.schema(RAW_SCHEMA)
                 .option("header", True)
+                .option("escape", '"')
                 .option("mode", "PERMISSIVE")
                 .option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False)

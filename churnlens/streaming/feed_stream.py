@@ -1,7 +1,15 @@
-"""Streaming jobs over landed feed files: latest state, deduplication, daily flags, scoring."""
+"""Streaming jobs over landed feed files: latest state, deduplication, daily flags, scoring.
+
+Every micro-batch appends its results in a folder named after the stream and
+the batch. A batch replayed after a failure writes the same folder again, and
+a stream started on a new checkpoint never meets the folders of an older one.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,141 +18,147 @@ from pyspark.sql.streaming import StreamingQuery
 from churnlens.operators.feed import latest_state, utc_date
 from churnlens.operators.models import feed_feature_rows, score_rows
 from churnlens.schema import FEED_COLUMNS, FEED_SCHEMA, KEY
-from churnlens.sources.store import Store
+from churnlens.sources.store import path_exists
+from churnlens.sources.tables import MissingInputError
 
-# Copies of a record arrive with the same received_at, and files land in
-# arrival order, so a short delay bounds the deduplication state safely.
-DEDUP_DELAY = "1 hour"
 ON_TIME_MICROS = 48 * 3_600_000_000
+BATCH = "stream_batch"
 
 
-def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 100) -> DataFrame:
     """The feed as a stream of landed Parquet files, oldest first, declared schema."""
     return (spark.readStream.schema(FEED_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger)
             .parquet(source_dir))
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def _start(spark: SparkSession, source_dir: str, checkpoint_dir: str, available_now: bool,
+           handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
+    """Run `handle` on every micro-batch with the batch's own name."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # The id that the checkpoint keeps for its stream across restarts.
+        stream = json.loads(batch.sparkSession.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
+        handle(batch, f"{stream}-{batch_id:012d}")
+
+    writer = (read_feed_stream(spark, source_dir).writeStream
+              .option("checkpointLocation", checkpoint_dir).foreachBatch(on_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-# -- latest state -------------------------------------------------------------
+def _append(rows: DataFrame, table_dir: str, name: str) -> None:
+    rows.write.mode("overwrite").parquet(f"{table_dir}/{BATCH}={name}")
+
 
-LATEST = "latest_state"
+def _read(spark: SparkSession, table_dir: str, job: str) -> DataFrame:
+    if not path_exists(spark, table_dir):
+        raise MissingInputError(f"no stored results at {table_dir}; run the {job} job first")
+    return spark.read.parquet(table_dir)
 
 
-def upsert_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into the stored latest-state table.
+def unseen_records(batch: DataFrame, seen_dir: str, name: str) -> DataFrame:
+    """Records of the batch that no other batch in `seen_dir` holds, one row per record_id.
 
-    The new version is named after the batch, so a batch replayed after a
-    failure is recognized and skipped; the merge itself (a max per key) gives
-    the same table when a record is seen twice.
+    Copies of a record share received_at, so only rows of the batch's own span of
+    arrival times are looked up: the state read stays bounded, and a record is
+    never dropped for arriving late.
     """
-    version = f"batch-{batch_id:012d}"
-    current = store.path(LATEST)
-    if current is not None and current.endswith("/" + version):
-        return
-    incoming = latest_state(batch)
-    if current is not None:
-        incoming = latest_state(store.read(LATEST).unionByName(incoming))
-    store.write(LATEST, incoming, version=version)
+    records = batch.dropDuplicates(["record_id"])
+    spark = batch.sparkSession
+    span = batch.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+    if span["first"] is None or not path_exists(spark, seen_dir):
+        return records
+    seen = (spark.read.parquet(seen_dir)
+            .filter((F.col(BATCH) != name) & F.col("received_at").between(span["first"], span["last"])))
+    return records.join(seen.select("record_id"), "record_id", "left_anti")
+
 
+def _remember(records: DataFrame, seen_dir: str, name: str) -> None:
+    _append(records.select("record_id", "received_at"), seen_dir, name)
+
+
+# -- latest state -------------------------------------------------------------
 
 def start_latest_state(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Keep `store_dir`/latest_state current: per key the newest record seen so far."""
-    store = Store(spark, store_dir)
-    stream = read_feed_stream(spark, source_dir)
-    writer = (stream.writeStream
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, batch_id: upsert_batch(store, df, batch_id)))
-    return _run(writer, available_now)
+    """Append each batch's newest record per key; `read_latest_state` resolves them.
+
+    What a batch writes follows its own size, not the table's.
+    """
+    return _start(spark, source_dir, checkpoint_dir, available_now,
+                  lambda batch, name: _append(latest_state(batch), f"{store_dir}/latest_state", name))
 
 
 def read_latest_state(spark: SparkSession, store_dir: str) -> DataFrame:
-    return Store(spark, store_dir).read(LATEST, produced_by="stream_upsert_latest_state").select(*FEED_COLUMNS)
+    """Per key the newest record seen so far."""
+    changes = _read(spark, f"{store_dir}/latest_state", "stream_upsert_latest_state")
+    return latest_state(changes.drop(BATCH)).select(*FEED_COLUMNS)
 
 
 # -- deduplication --------------------------------------------------------------
 
-def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-delivered records; seen ids are forgotten once the arrival watermark passes."""
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["record_id"])
-
-
 def start_dedup(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                 available_now: bool = True) -> StreamingQuery:
-    """Append each distinct record once to a Parquet table at `sink_dir`."""
-    out = deduplicated(read_feed_stream(spark, source_dir)).select(
-        "record_id", *[c for c in FEED_COLUMNS if c != "record_id"])
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", sink_dir))
-    return _run(writer, available_now)
+    """Append each distinct record once to the table at `sink_dir`."""
+    return _start(spark, source_dir, checkpoint_dir, available_now,
+                  lambda batch, name: _append(unseen_records(batch, sink_dir, name), sink_dir, name))
 
 
-# -- daily churn flags -------------------------------------------------------------
+def read_distinct_records(spark: SparkSession, sink_dir: str) -> DataFrame:
+    return _read(spark, sink_dir, "stream_dedup_redeliveries").select(
+        "record_id", *[c for c in FEED_COLUMNS if c != "record_id"])
 
-DAILY = "daily_churn_flags"
 
+# -- daily churn flags -------------------------------------------------------------
 
-def daily_flags(stream: DataFrame) -> DataFrame:
-    """Per as_of day: on-time records, on-time churn flags and late records, as a streaming aggregate.
+def daily_flags(records: DataFrame) -> DataFrame:
+    """Per as_of day: on-time records, on-time churn flags and late records.
 
-    A record is on time when it arrives within 48 hours of as_of. A day is
-    final once arrivals pass 48 hours after its end; records arriving after
-    that are too late to change it and are left out.
+    A record is on time when it arrives within 48 hours of as_of.
     """
-    day = utc_date("as_of")
-    lag = F.unix_micros("received_at") - F.unix_micros("as_of")
-    # Day D is final at D + 3 days 00:00 UTC: its end plus 48 hours.
-    final_at = F.unix_date(F.date_add(F.col("as_of_date"), 3)).cast("long") * 86_400_000_000
-    counted = (deduplicated(stream)
-               .withColumn("as_of_date", day)
-               .filter(F.unix_micros("received_at") <= final_at)
-               .withColumn("on_time", lag <= ON_TIME_MICROS))
-    return counted.groupBy("as_of_date").agg(
-        F.count_if("on_time").alias("records"),
-        F.count_if(F.col("on_time") & (F.col("Churn") == "Yes")).alias("churn_yes"),
-        F.count_if(~F.col("on_time")).alias("late_excluded"))
-
-
-def upsert_days(store: Store, batch: DataFrame, batch_id: int) -> None:
-    """Replace the changed day rows of the stored daily table (update-mode batch)."""
-    version = f"batch-{batch_id:012d}"
-    current = store.path(DAILY)
-    if current is not None and current.endswith("/" + version):
-        return
-    merged = batch
-    if current is not None:
-        kept = store.read(DAILY).join(batch.select("as_of_date"), "as_of_date", "left_anti")
-        merged = kept.unionByName(batch)
-    store.write(DAILY, merged.coalesce(1), version=version)
+    on_time = F.unix_micros("received_at") - F.unix_micros("as_of") <= ON_TIME_MICROS
+    return records.groupBy(utc_date("as_of").alias("as_of_date")).agg(
+        F.count_if(on_time).alias("records"),
+        F.count_if(on_time & (F.col("Churn") == "Yes")).alias("churn_yes"),
+        F.count_if(~on_time).alias("late_excluded"))
 
 
 def start_daily_flags(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Maintain `store_dir`/daily_churn_flags; a day's row stops changing once final."""
-    store = Store(spark, store_dir)
-    agg = daily_flags(read_feed_stream(spark, source_dir))
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, batch_id: upsert_days(store, df, batch_id)))
-    return _run(writer, available_now)
+    """Append each batch's counts per day; `read_daily_flags` adds them up.
+
+    No on-time record can arrive later than 48 hours after its day, so from then
+    on a day's `records` and `churn_yes` stand still while late records still count.
+    """
+
+    def count(batch: DataFrame, name: str) -> None:
+        records = unseen_records(batch, f"{store_dir}/seen", name)
+        _append(daily_flags(records), f"{store_dir}/daily_churn_flags", name)
+        _remember(records, f"{store_dir}/seen", name)
+
+    return _start(spark, source_dir, checkpoint_dir, available_now, count)
 
 
 def read_daily_flags(spark: SparkSession, store_dir: str) -> DataFrame:
-    return (Store(spark, store_dir).read(DAILY, produced_by="stream_daily_churn_flags")
-            .select("as_of_date", "records", "churn_yes", "late_excluded"))
+    counts = _read(spark, f"{store_dir}/daily_churn_flags", "stream_daily_churn_flags")
+    return counts.groupBy("as_of_date").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("records", "churn_yes", "late_excluded")])
 
 
 # -- scoring ---------------------------------------------------------------------
 
 def start_scoring(spark: SparkSession, model: PipelineModel, source_dir: str, sink_dir: str,
                   checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Score each distinct arriving record with a fixed saved model; append to `sink_dir`."""
-    records = feed_feature_rows(deduplicated(read_feed_stream(spark, source_dir)))
-    scored = score_rows(model, records, ["record_id", KEY, "as_of"])
-    writer = (scored.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", sink_dir))
-    return _run(writer, available_now)
+    """Score each distinct arriving record with a fixed saved model; append to `sink_dir`/scores."""
+
+    def score(batch: DataFrame, name: str) -> None:
+        records = unseen_records(batch, f"{sink_dir}/seen", name)
+        _append(score_rows(model, feed_feature_rows(records), ["record_id", KEY, "as_of"]), f"{sink_dir}/scores", name)
+        _remember(records, f"{sink_dir}/seen", name)
+
+    return _start(spark, source_dir, checkpoint_dir, available_now, score)
+
+
+def read_stream_scores(spark: SparkSession, sink_dir: str) -> DataFrame:
+    return _read(spark, f"{sink_dir}/scores", "stream_score_feed").drop(BATCH)
