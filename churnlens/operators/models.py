@@ -172,6 +172,8 @@ def fit_logistic(ts: TrainingSet, c: float = 1.0, max_iter: int = 50, tol: float
         w = w - step
         if np.max(np.abs(step)) < tol:
             break
+    else:
+        raise ArithmeticError(f"the logistic fit did not converge in {max_iter} steps")
     train.unpersist()
     model = PipelineModel(stages=[encoder_stage(spec, ["*"]), scaling_stage(scaling),
                                   linear_score_stage(w[:-1], w[-1])])

@@ -57,8 +57,9 @@ def top_at_risk(scores: DataFrame, subscribers: DataFrame, billing: DataFrame, k
     top_keys = scores.orderBy(F.desc("churn_probability"), KEY).limit(k)
     # At most k rows: a bounded broadcast side.
     top_keys = F.broadcast(top_keys.select(KEY, "churn_probability"))
+    charges = billing.select(KEY, "MonthlyCharges").join(top_keys.select(KEY), KEY, "left_semi")
     rows = (top_keys.join(subscribers.select(KEY, "tenure", "Contract"), KEY)
-            .join(billing.select(KEY, "MonthlyCharges"), KEY, "left"))
+            .join(charges, KEY, "left"))
     return (rows.orderBy(F.desc("churn_probability"), KEY).limit(k)
             .select(KEY, "tenure", "MonthlyCharges", "Contract", "churn_probability"))
 
