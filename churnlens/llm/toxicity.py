@@ -14,12 +14,13 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.labelled import label_counts, sample_by_label, sigmoid
-from churnlens.llm.words import distinct
+from churnlens.llm.words import distinct, text_slices
 from churnlens.session import ensure_checkpoint_dir
 
 TRAINING_ROWS = 5000  # labelled texts per class
@@ -190,20 +191,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     Null and empty texts are scored as texts without a known word.
     """
     kept = docs.drop("toxicity")
+    place = kept.columns.index(text_col)
 
     def score(batches):
         cache = {}
-        for pdf in batches:
-            margins = np.full(len(pdf), model.intercept)
-            for i, text in enumerate(pdf[text_col]):
-                for word in set(WORD.findall(text.lower())) if text else ():
-                    weight = cache.get(word)
-                    if weight is None:
-                        weight = cache[word] = sum(model.weights.get(f, 0.0) for f in word_features(word))
-                    margins[i] += weight
-            if len(cache) > 100_000:  # words keep their weights; only the memory is freed
-                cache.clear()
-            yield pdf.assign(toxicity=sigmoid(margins))
+        for batch in batches:
+            margins = np.full(batch.num_rows, model.intercept)
+            for start, texts in text_slices(batch.column(place)):
+                for i, text in enumerate(texts, start):
+                    for word in set(WORD.findall(text.lower())) if text else ():
+                        weight = cache.get(word)
+                        if weight is None:
+                            weight = cache[word] = sum(model.weights.get(f, 0.0) for f in word_features(word))
+                        margins[i] += weight
+                if len(cache) > 100_000:  # words keep their weights; only the memory is freed
+                    cache.clear()
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sigmoid(margins))],
+                                             names=[*batch.schema.names, "toxicity"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(score, f"{fields}, toxicity double")
+    return kept.mapInArrow(score, f"{fields}, toxicity double")

@@ -8,6 +8,8 @@ UTF-8, so a batch of texts is split and hashed without a Python loop over words.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -86,6 +88,18 @@ def slices(texts, limit: int = 1 << 20):
         yield start, len(texts)
 
 
+def text_slices(column: pa.Array, limit: int = 1 << 20):
+    """(start, texts) of row ranges whose texts hold about `limit` bytes together; at least one row each.
+
+    Only one range at a time is turned into Python strings.
+    """
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(column)]):
+        if end > start:
+            yield start, column.slice(start, end - start).to_pylist()
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values."""
     ordered = np.sort(values)
