@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
-from churnlens.llm.words import WordHasher, mix, shingle_sets, slices
+from churnlens.llm.words import WordHasher, mix, shingle_sets, text_slices
 from churnlens.session import ensure_checkpoint_dir
 
 
@@ -32,6 +33,8 @@ class JaccardJoin:
     With 32 bands of 6 values a pair at similarity 0.8 shares a band with
     probability 0.9999. `tolerance` is the posterior probability under which a
     pair is given up; `step` is how many values are compared between two looks.
+    A block of candidates holds some `block` texts or `block_shingles` 5-grams,
+    whichever comes first, so a task's memory doesn't follow the texts' length.
     """
 
     threshold: float = 0.8
@@ -41,6 +44,7 @@ class JaccardJoin:
     step: int = 32
     tolerance: float = 1e-4
     block: int = 512
+    block_shingles: int = 1 << 20
 
     @property
     def hashes(self) -> int:
@@ -79,11 +83,11 @@ def _signer(join: JaccardJoin):
         hasher, factors = WordHasher(), hash_factors(join.hashes)
         weights = hash_factors(join.rows)
         salt = mix(np.arange(join.bands, dtype=np.uint64) + np.uint64(1))
-        for pdf in batches:
-            texts = pdf["text"].tolist()
-            for start, end in slices(texts):
-                shapes, bands = [], []
-                for s in shingle_sets(*hasher.hash_texts(texts[start:end]), join.words):
+        for batch in batches:
+            for start, texts in text_slices(batch.column("text")):
+                shapes, bands, sizes = [], [], []
+                for s in shingle_sets(*hasher.hash_texts(texts), join.words):
+                    sizes.append(len(s))
                     if not len(s):
                         shapes.append(None)
                         bands.append(None)
@@ -91,7 +95,11 @@ def _signer(join: JaccardJoin):
                     values = minhashes(s, factors).astype(np.uint64).reshape(join.bands, join.rows)
                     shapes.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                     bands.append(mix((values * weights).sum(axis=1, dtype=np.uint64) + salt).view(np.int64))
-                yield pd.DataFrame({"id": pdf["id"].iloc[start:end], "shape": shapes, "bands": bands})
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(start, len(texts)), batch.column("key").slice(start, len(texts)),
+                     pa.array(shapes, pa.binary()),
+                     pa.array(bands, pa.list_(pa.int64())), pa.array(sizes, pa.int32())],
+                    names=["id", "key", "shape", "bands", "size"])
 
     return sign
 
@@ -175,7 +183,7 @@ def _comparer(join: JaccardJoin):
             within = group["p"].iloc[0] == group["q"].iloc[0]
             links, roots = compare_blocks(group["text"].tolist(), first, within, group["copies"].to_numpy(),
                                           join, limits, hasher, factors)
-            yield pd.DataFrame({"id": group["id"], "links": links, "near": group["id"].to_numpy()[roots]})
+            yield pd.DataFrame({"node": group["node"], "links": links, "near": group["node"].to_numpy()[roots]})
 
     return compare
 
@@ -214,35 +222,41 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL")
-    signed = texts.mapInPandas(_signer(join), f"id {kind}, shape binary, bands array<bigint>").checkpoint()
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL")
+             .withColumn("key", F.xxhash64("text")))
+    signed = texts.mapInArrow(_signer(join), f"id {kind}, key bigint, shape binary, bands array<bigint>, size int").checkpoint()
 
+    # A class is known by a number that the checkpoint fixes, since ids may repeat; `head` tells one of its texts.
     classes = (signed.filter("shape IS NOT NULL").groupBy("shape")
-               .agg(F.min("id").alias("head"), F.count("*").alias("copies"), F.first("bands").alias("bands")))
-    bands = classes.select("head", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("head").alias("lead"), F.max("head").alias("last")).filter("lead < last")
-    edges = bands.join(shared.select("band", "lead"), "band").filter("head != lead").select("head", "lead")
-    groups = connected_components(edges, "head", "lead")
-
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / F.lit(join.block)).cast("int").alias("blocks"))
-    placed = (groups.join(sizes, "component")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+               .agg(F.min(F.struct("id", "key")).alias("head"), F.count("*").alias("copies"),
+                    F.first("bands").alias("bands"), F.first("size").alias("size"))
+               .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    bands = classes.select("node", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead < last")
+    edges = bands.join(shared.select("band", "lead"), "band").filter("node != lead").select("node", "lead")
+    groups = connected_components(edges, "node", "lead")
+
+    members = groups.join(classes.select("node", "head.id", "head.key", "copies", "size"), "node")
+    sizes = members.groupBy("component").agg(F.ceil(F.greatest(
+        F.count("*") / F.lit(join.block), F.sum("size") / F.lit(join.block_shingles))).cast("int").alias("blocks"))
+    # Only texts of candidate groups go on; one row per class, whatever the number of its copies.
+    heads = texts.join(members.join(sizes, "component"), ["id", "key"]).dropDuplicates(["id", "key"])
+    placed = (heads.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select(F.col("node").alias("id"), "component", "block",
+              .select("node", "text", "copies", "component", "block",
                       F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q")))
-    # Only texts of candidate groups go on; one row per class, whatever the number of its copies.
-    weights = classes.select(F.col("head").alias("id"), "copies")
-    heads = texts.join(placed.join(weights, "id"), "id")
-    tasks = heads.repartition("component", "p", "q").sortWithinPartitions("component", "p", "q")
-    found = tasks.mapInPandas(_comparer(join), f"id {kind}, links bigint, near {kind}").checkpoint()
-
-    joined = connected_components(found.filter("links > 0"), "id", "near")
-    counts = found.groupBy("id").agg(F.sum("links").alias("links")).filter("links > 0")
-    by_class = (classes.select("shape", "head", "copies")
-                .join(counts.withColumnRenamed("id", "head"), "head", "left")
-                .join(joined.withColumnRenamed("node", "head"), "head", "left")
+    tasks = placed.repartition("component", "p", "q").sortWithinPartitions("component", "p", "q")
+    found = tasks.mapInPandas(_comparer(join), "node bigint, links bigint, near bigint").checkpoint()
+
+    joined = connected_components(found.filter("links > 0"), "node", "near")
+    smallest = (joined.join(classes.select("node", "head.id"), "node")
+                .groupBy("component").agg(F.min("id").alias("class_id")))
+    counts = found.groupBy("node").agg(F.sum("links").alias("links")).filter("links > 0")
+    by_class = (classes.select("shape", "node", "head.id", "copies")
+                .join(counts, "node", "left")
+                .join(joined.join(smallest, "component").select("node", "class_id"), "node", "left")
                 .filter("copies > 1 OR links > 0")
-                .select("shape", F.coalesce("component", "head").alias("class_id"),
+                .select("shape", F.coalesce("class_id", "id").alias("class_id"),
                         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return (signed.select("id", "shape").join(by_class, "shape", "left")
             .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),

@@ -60,6 +60,21 @@ def test_similar_documents_equal_brute_force(spark):
         assert {(r["doc_id"], r["class_id"], r["n_links"]) for r in found} == set(zip(range(len(texts)), parent, links))
 
 
+def test_repeated_rows_and_ids_count_once_each(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, text), (5, text), (6, f"{text} end"), (7, f"{text} fin last"), (7, "other words stand here alone"), (8, text)]
+    found = similar_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in found) == [
+        (5, 5, 4), (5, 5, 4), (6, 5, 4), (7, 5, 4), (7, 7, 0), (8, 5, 4)]
+
+
+def test_long_texts_are_compared_in_small_blocks(spark):
+    text = " ".join(f"w{i}" for i in range(3000))
+    docs = table(spark, [f"{text} v{i}" for i in range(12)])
+    found = similar_documents(docs, join=JaccardJoin(block_shingles=5000)).collect()
+    assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 11)} and len(found) == 12
+
+
 def test_pruning_asks_for_more_matches_as_it_sees_more():
     least = [least_matches(n, 0.8, 1e-4) for n in (32, 64, 192)]
     assert least == sorted(least) and 0 < least[0] < 26 and least[2] < 154
