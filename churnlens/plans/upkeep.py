@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import reconcile, retention
+from churnlens.operators import drift, reconcile, retention, stats
 from churnlens.operators.standardize import standardize
 from churnlens.schema import KEY
 from churnlens.session import new_run_dir
@@ -49,3 +49,11 @@ def standardize_subscriber_feed(spark: SparkSession, tables_dir: str, out_dir: s
     store = Store(spark, out_dir or new_run_dir(spark, "standardize_subscriber_feed"))
     store.write("standardized_feed", standardize(Tables(spark, tables_dir).subscriber_feed))
     return store.read("standardized_feed")
+
+
+def attribute_drift_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the feed's latest states still resemble the stored tables, attribute by attribute."""
+    t = Tables(spark, tables_dir)
+    levels, numbers = drift.both_sets(reconcile.feed_state(t.subscriber_feed), t.subscribers, t.service_lines,
+                                      t.billing_accounts)
+    return drift.drift_screen(stats.count_grid(levels), stats.sum_moments(numbers))
