@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 
@@ -12,42 +10,76 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.words import WordHasher, mix, slices
 
-LONG_SENTENCE = 16
-_END = re.compile(r"(?<=[.!?])\s+|\n+")
-_WORD = re.compile(r"\S+\s*")
-
-
-def sentence_spans(text: str) -> list[tuple[int, int]]:
-    """Spans (start, end) that cover the whole text; each sentence keeps the white space after it.
-
-    A sentence ends at white space after '.', '!' or '?', or at a line break.
-    One of more than LONG_SENTENCE words counts as several, cut after every so
-    many, so that any passage of three times that length holds three of them.
+LONG_SENTENCE = 12
+_SPACE, _BREAK, _STOP = 1, 2, 4
+
+
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """By code point below 65536: what a character does to sentences, and its part in a word's hash."""
+    roles = np.zeros(1 << 16, dtype=np.uint8)
+    for code in range(1 << 16):
+        if chr(code).isspace():
+            roles[code] = _SPACE
+    roles[ord("\n")] |= _BREAK
+    roles[[ord(c) for c in ".!?"]] = _STOP
+    values = np.random.default_rng(13).integers(1, 1 << 63, 1 << 16, dtype=np.uint64)
+    values[[c for c in range(128) if not chr(c).isalnum()]] = 0
+    values[65:91] = values[97:123]
+    return roles, values
+
+
+def _opening(keys: np.ndarray, size: int) -> np.ndarray:
+    """Per place, the largest of the minima of all windows of `size` places that hold it."""
+    edge = np.zeros(size - 1, dtype=keys.dtype)
+    lowest = np.concatenate([edge, keys, edge])
+    for pick in (np.minimum, np.maximum):
+        width = 1
+        while width < size:
+            step = min(width, size - width)
+            lowest = pick(lowest[:-step], lowest[step:])
+            width += step
+    return lowest
+
+
+class SentenceSplitter:
+    """Finds spans (start, end) that cover a whole text; each sentence keeps the white space after it.
+
+    A sentence ends at white space after '.', '!' or '?', or at a line break. Of
+    any LONG_SENTENCE places between words without such an end, the one whose two
+    words have the smallest hash is a cut too. So no span holds more words than
+    that, and a passage is cut alike wherever in a sentence it begins.
     """
-    spans, at = [], 0
-    for end in [*(m.end() for m in _END.finditer(text)), len(text)]:
-        if text.count(" ", at, end) > LONG_SENTENCE:
-            words = [m.end() for m in _WORD.finditer(text, at, end)]
-            for cut in words[LONG_SENTENCE - 1:-1:LONG_SENTENCE]:
-                spans.append((at, cut))
-                at = cut
-        if end > at:
-            spans.append((at, end))
-            at = end
-    return spans
+
+    def __init__(self):
+        self.roles, self.values = _characters()
+
+    def __call__(self, text: str) -> list[tuple[int, int]]:
+        codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32), 0xFFFF)
+        roles = self.roles[codes]
+        space = (roles & _SPACE) != 0
+        begins = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
+        if len(begins) < 2:
+            return [(0, len(text))] if text else []
+        words = mix(np.add.reduceat(self.values[codes], begins))
+        lasts = np.flatnonzero(~space & np.concatenate([space[1:], [True]]))[:-1]
+        ends = (roles[lasts] & _STOP) != 0
+        ends |= np.bitwise_or.reduceat(roles & _BREAK, begins)[:-1] != 0
+        keys = np.where(ends, np.uint64(0), mix(words[:-1] + words[1:] * np.uint64(3)) | np.uint64(1))
+        cuts = [0, *begins[1:][keys == _opening(keys, LONG_SENTENCE)].tolist(), len(text)]
+        return list(zip(cuts[:-1], cuts[1:]))
 
 
 class _Runs:
     """Hashes of every run of consecutive sentences of a batch of texts."""
 
     def __init__(self, sentences: int):
-        self.sentences, self.hasher = sentences, WordHasher()
+        self.sentences, self.hasher, self.split = sentences, WordHasher(), SentenceSplitter()
         self.weights = np.random.default_rng(5).integers(1, 1 << 62, sentences, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self.powers = np.multiply.accumulate(np.full(1 << 12, 0x2545F4914F6CDD1D, dtype=np.uint64))
 
     def __call__(self, texts):
         """Per text: its sentence spans, their word counts and the hash of the run starting at each."""
-        spans = [sentence_spans(t) if isinstance(t, str) else [] for t in texts]
+        spans = [self.split(t) if isinstance(t, str) else [] for t in texts]
         words, offsets = self.hasher.hash_texts([t[a:b] for t, s in zip(texts, spans) for a, b in s])
         counts = np.diff(offsets)
         place = np.arange(len(words)) - np.repeat(offsets[:-1], counts)

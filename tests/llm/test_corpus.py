@@ -167,6 +167,20 @@ def test_repeated_passages_stay_once(spark):
     assert all(rows[i]["text"] == texts[i] and rows[i]["n_removed"] == 0 for i in range(3, len(texts)))
 
 
+def test_passages_are_found_wherever_in_a_sentence_they_begin(spark):
+    rng = random.Random(8)
+    texts, passages = [], []
+    for gap in range(1, 21):
+        passages.append(invented(rng, 80))
+        texts += [f"{invented(rng, 20)} {passages[-1]} {invented(rng, 20)}",
+                  f"{invented(rng, 20 + gap)}\t{passages[-1]} {invented(rng, 20)}"]
+    rows = {r["doc_id"]: r["text"] for r in drop_repeated_sentences(table(spark, texts)).collect()}
+    for i, passage in enumerate(passages):
+        middle = " ".join(passage.split()[35:45])
+        assert rows[2 * i] == texts[2 * i] and middle not in rows[2 * i + 1]
+        assert rows[2 * i + 1].startswith(texts[2 * i + 1].split("\t")[0])
+
+
 def test_languages_and_rejection(spark):
     docs = spark.createDataFrame(
         [(i, " ".join(random.Random(i).choices(words, k=60)), lang) for i in range(200) for lang, words in [
