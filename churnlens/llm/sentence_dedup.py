@@ -78,7 +78,7 @@ class _Runs:
         self.powers = np.multiply.accumulate(np.full(1 << 12, 0x2545F4914F6CDD1D, dtype=np.uint64))
 
     def __call__(self, texts):
-        """Per text: its sentence spans, their word counts and the hash of the run starting at each."""
+        """Per text: its sentence spans, the hash of the run starting at each, and whether that run holds words."""
         spans = [self.split(t) if isinstance(t, str) else [] for t in texts]
         words, offsets = self.hasher.hash_texts([t[a:b] for t, s in zip(texts, spans) for a, b in s])
         counts = np.diff(offsets)
@@ -90,10 +90,11 @@ class _Runs:
         at = 0
         for s in spans:
             own, size = single[at:at + len(s)], max(len(s) - self.sentences + 1, 0)
-            runs = np.zeros(size, dtype=np.uint64)
+            runs, held = np.zeros(size, dtype=np.uint64), np.zeros(size, dtype=np.int64)
             for k in range(self.sentences):
                 runs += own[k:k + size] * self.weights[k]
-            yield s, counts[at:at + len(s)], mix(runs)
+                held += counts[at + k:at + k + size]
+            yield s, mix(runs), held > 0
             at += len(s)
 
 
@@ -102,23 +103,17 @@ def _first_places(runs: np.ndarray) -> np.ndarray:
     return np.sort(np.unique(runs, return_index=True)[1])
 
 
-def _stretches(covered: np.ndarray):
-    """(start, end) of each unbroken stretch of true values."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], covered.astype(np.int8), [0]])))
-    return zip(edges[::2], edges[1::2])
-
-
 def drop_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                            sentences: int = 3, least_words: int = 30) -> DataFrame:
+                            sentences: int = 3) -> DataFrame:
     """`docs` without the sentences covered by a repeated run, plus `n_sentences` and `n_removed`.
 
     Every run of `sentences` consecutive sentences is hashed by its words, so
     case and punctuation don't matter. The first occurrence of a run is the one
     in the document of the smallest id, and there the one furthest ahead; all
-    others count as repeats. Sentences in repeats go when they form an unbroken
-    stretch of at least `least_words` words, which leaves short common phrases
-    alone. Texts without repeats stay exactly as they are, nulls included; a
-    text made of repeats alone becomes empty. Rows of equal id are taken for one
+    others count as repeats, and every sentence in a repeat goes, however short.
+    Runs without a word, such as ruled lines, are no repeats. Texts without
+    repeats stay exactly as they are, nulls included; a text made of repeats
+    alone becomes empty. Rows of equal id are taken for one
     document's copies: they are searched for repeats within themselves only.
     """
     kind = docs.schema[id_col].dataType.simpleString()
@@ -129,8 +124,9 @@ def drop_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: s
             texts, ids = pdf["text"].tolist(), pdf["id"].to_numpy()
             for start, end in slices(texts):
                 rows, places, hashes = [], [], []
-                for i, (_, _, runs) in enumerate(find(texts[start:end]), start):
+                for i, (_, runs, worded) in enumerate(find(texts[start:end]), start):
                     first = _first_places(runs)
+                    first = first[worded[first]]
                     rows.append(np.full(len(first), i))
                     places.append(first)
                     hashes.append(runs[first])
@@ -150,8 +146,8 @@ def drop_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: s
             texts = pdf[text_col].tolist()
             cleaned, totals, removed = [], [], []
             for start, end in slices(texts):
-                for i, (spans, words, hashes) in enumerate(find(texts[start:end]), start):
-                    starts = np.ones(len(hashes), dtype=bool)
+                for i, (spans, hashes, worded) in enumerate(find(texts[start:end]), start):
+                    starts = worded.copy()
                     starts[_first_places(hashes)] = False
                     places = pdf["_places"].iloc[i]
                     if places is not None:
@@ -159,9 +155,6 @@ def drop_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: s
                     covered = np.zeros(len(spans), dtype=bool)
                     for k in range(sentences):
                         covered[k:k + len(starts)] |= starts
-                    for a, b in _stretches(covered):
-                        if words[a:b].sum() < least_words:
-                            covered[a:b] = False
                     text = texts[i]
                     if covered.any():
                         text = "".join(text[a:b] for (a, b), gone in zip(spans, covered) if not gone)

@@ -181,6 +181,13 @@ def test_passages_are_found_wherever_in_a_sentence_they_begin(spark):
         assert rows[2 * i + 1].startswith(texts[2 * i + 1].split("\t")[0])
 
 
+def test_short_repeats_go_and_ruled_lines_stay(spark):
+    short, rule = "Call us. Write to us. We answer.\n", "***\n---\n***\n---\n"
+    texts = [f"Ships sail at dawn.\n{short}{rule}", f"{rule}Trains leave at noon.\n{short}", f"{rule}{rule}Buses wait.\n"]
+    rows = {r["doc_id"]: r["text"] for r in drop_repeated_sentences(table(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: f"{rule}Trains leave at noon.\n", 2: texts[2]}
+
+
 def test_languages_and_rejection(spark):
     docs = spark.createDataFrame(
         [(i, " ".join(random.Random(i).choices(words, k=60)), lang) for i in range(200) for lang, words in [
