@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 import pandas as pd
 
@@ -11,7 +13,12 @@ from pyspark.sql import functions as F
 from churnlens.llm.words import WordHasher, mix, slices
 
 LONG_SENTENCE = 12
-_SPACE, _BREAK, _STOP = 1, 2, 4
+_SPACE, _BREAK, _STOP, _FULL_STOP, _UNSPACED, _CLINGS = 1, 2, 4, 8, 16, 32
+# Full stops that need no white space after them: Chinese and Japanese, Arabic and Urdu, Armenian, Indic, Tibetan,
+# Burmese, Ethiopic and Khmer.
+_FULL_STOPS = "。！？｡؟۔։।॥།༎။።፧፨។៕"
+# Scripts written without spaces between words: Thai to Burmese, Khmer, and Chinese, Japanese and Yi.
+_UNSPACED_RANGES = [(0x0E00, 0x10A0), (0x1780, 0x1800), (0x2E80, 0x3130), (0x3190, 0xA4D0), (0xF900, 0xFB00), (0xFF00, 0xFFA0)]
 
 
 def _characters() -> tuple[np.ndarray, np.ndarray]:
@@ -20,8 +27,13 @@ def _characters() -> tuple[np.ndarray, np.ndarray]:
     for code in range(1 << 16):
         if chr(code).isspace():
             roles[code] = _SPACE
+        elif unicodedata.category(chr(code)) in ("Mn", "Mc", "Me", "Lm", "Pe", "Pf", "Po"):
+            roles[code] = _CLINGS
     roles[ord("\n")] |= _BREAK
-    roles[[ord(c) for c in ".!?"]] = _STOP
+    roles[[ord(c) for c in ".!?"]] |= _STOP
+    roles[[ord(c) for c in _FULL_STOPS]] |= _FULL_STOP
+    for first, end in _UNSPACED_RANGES:
+        roles[first:end] |= _UNSPACED
     values = np.random.default_rng(13).integers(1, 1 << 63, 1 << 16, dtype=np.uint64)
     values[[c for c in range(128) if not chr(c).isalnum()]] = 0
     values[65:91] = values[97:123]
@@ -44,10 +56,12 @@ def _opening(keys: np.ndarray, size: int) -> np.ndarray:
 class SentenceSplitter:
     """Finds spans (start, end) that cover a whole text; each sentence keeps the white space after it.
 
-    A sentence ends at white space after '.', '!' or '?', or at a line break. Of
-    any LONG_SENTENCE places between words without such an end, the one whose two
-    words have the smallest hash is a cut too. So no span holds more words than
-    that, and a passage is cut alike wherever in a sentence it begins.
+    A sentence ends at white space after '.', '!' or '?', after the full stop of
+    another script and any closing marks, or at a line break. Of any LONG_SENTENCE
+    places between words without such an end, the one whose two words have the
+    smallest hash is a cut too. So no span holds more words than that, and a
+    passage is cut alike wherever in a sentence it begins. In scripts without
+    spaces each character counts as half a word.
     """
 
     def __init__(self):
@@ -57,15 +71,24 @@ class SentenceSplitter:
         codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32), 0xFFFF)
         roles = self.roles[codes]
         space = (roles & _SPACE) != 0
-        begins = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
+        fresh = np.concatenate([[True], space[:-1]])
+        apart = (roles & (_UNSPACED | _FULL_STOP)) != 0
+        unspaced = apart.any()
+        if unspaced:
+            fresh[1:] |= (apart[1:] | apart[:-1]) & ((roles[1:] & _CLINGS) == 0)
+        begins = np.flatnonzero(~space & fresh)
         if len(begins) < 2:
             return [(0, len(text))] if text else []
         words = mix(np.add.reduceat(self.values[codes], begins))
-        lasts = np.flatnonzero(~space & np.concatenate([space[1:], [True]]))[:-1]
-        ends = (roles[lasts] & _STOP) != 0
-        ends |= np.bitwise_or.reduceat(roles & _BREAK, begins)[:-1] != 0
+        before = begins[1:] - 1
+        marks = (roles & (_BREAK | _FULL_STOP)) != 0
+        marks[:-1] |= ((roles[:-1] & _STOP) != 0) & space[1:]
+        ends = np.logical_or.reduceat(marks, begins)[:-1]
         keys = np.where(ends, np.uint64(0), mix(words[:-1] + words[1:] * np.uint64(3)) | np.uint64(1))
-        cuts = [0, *begins[1:][keys == _opening(keys, LONG_SENTENCE)].tolist(), len(text)]
+        chosen = keys == _opening(keys, LONG_SENTENCE)
+        if unspaced:
+            chosen &= space[before] | (keys == _opening(keys, 2 * LONG_SENTENCE))
+        cuts = [0, *begins[1:][chosen].tolist(), len(text)]
         return list(zip(cuts[:-1], cuts[1:]))
 
 

@@ -188,6 +188,22 @@ def test_short_repeats_go_and_ruled_lines_stay(spark):
     assert rows == {0: texts[0], 1: f"{rule}Trains leave at noon.\n", 2: texts[2]}
 
 
+@pytest.mark.parametrize("length, stop", [(15, "。"), (15, "？」"), (200, "")])
+def test_passages_without_spaces_are_found(spark, length, stop):
+    rng = random.Random(9)
+
+    def invented_characters(count):
+        """Chinese characters in random order, made up for the test."""
+        return "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(count))
+
+    passage = "".join(invented_characters(length) + stop for _ in range(5 if stop else 1))
+    texts = [invented_characters(10 + 7 * i) + stop + passage + invented_characters(20) for i in range(6)]
+    rows = {r["doc_id"]: r["text"] for r in drop_repeated_sentences(table(spark, texts)).collect()}
+    middle = passage[len(passage) // 2 - 5:len(passage) // 2 + 5]
+    assert rows[0] == texts[0] and not any(middle in rows[i] for i in range(1, 6))
+    assert all(rows[i][:10] == texts[i][:10] and rows[i][-10:] == texts[i][-10:] for i in range(6))
+
+
 def test_languages_and_rejection(spark):
     docs = spark.createDataFrame(
         [(i, " ".join(random.Random(i).choices(words, k=60)), lang) for i in range(200) for lang, words in [
