@@ -23,18 +23,26 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return score_toxicity(docs, model).filter(F.col("toxicity") < 0.5).select(*docs.columns)
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """`docs` with a number `_row` of each row's own, fixed by a checkpoint, since ids may be null or repeat."""
+    ensure_checkpoint_dir(spark)
+    return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near duplicates."""
-    surplus = similar_documents(docs).filter("doc_id != class_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the row of the smallest id of each group of near duplicates; null ids come last."""
+    rows = number_rows(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    surplus = similar_documents(rows.withColumn("_place", place), "_place").filter("_place != class_id")
+    return rows.join(surplus.select("_place._row"), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
-    ensure_checkpoint_dir(spark)
+    rows = number_rows(spark, docs)
     windows = pack_windows(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = find_passages(build_postings(docs), windows).filter(F.size("spans") > 0).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = find_passages(build_postings(rows, "_row"), windows, "_row").filter(F.size("spans") > 0).select("_row")
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

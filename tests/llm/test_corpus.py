@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_passages, keep_one_of_each_group
 from churnlens.llm.decontamination import build_postings, count_covered, find_passages, pack_windows
 from churnlens.llm.exact_search import top_inner_products
 from churnlens.llm.jaccard_join import JaccardJoin, least_matches, similar_documents
@@ -141,6 +142,18 @@ def test_passages_of_the_benchmark(spark):
     assert none.filter(F.size("spans") == 0).count() == len(texts)
 
 
+def test_filters_judge_rows_of_null_and_repeated_ids_one_by_one(spark, scratch_dir):
+    rng = random.Random(10)
+    copied, item, *own = (invented(rng, 40) for _ in range(6))
+    rows = [(None, copied), (7, copied), (7, copied), (7, own[0]), (None, own[1]), (None, f"{own[2]} {item}"), (8, own[2]), (8, item)]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = keep_one_of_each_group(spark, docs, scratch_dir)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, rows[1:2] + rows[3:]))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    clean = drop_benchmark_passages(spark, docs, scratch_dir)
+    assert sorted(map(str, map(tuple, clean.collect()))) == sorted(map(str, rows[:5] + rows[6:7]))
+
+
 def test_top_inner_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(size=(3000, 6)), 1)  # few distinct values, so many ties
