@@ -104,5 +104,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three best segmentations of every text into the pieces of the model in TOKENIZER_DIR."""
+    """The three best segmentations of every text into the pieces of the model in TOKENIZER_DIR, the best one decoded again."""
     return encode_n_best(table(spark, tables_dir, "documents"), load_pieces(), n=3)

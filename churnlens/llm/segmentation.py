@@ -170,17 +170,20 @@ class Segmenter:
 
 def encode_n_best(docs: DataFrame, model: PieceModel, n: int = 3, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """Rows (id, rank, score, ids): the n best segmentations of every whole text, fewer if it has fewer.
+    """Rows (id, rank, score, ids, intact): the n best segmentations of every whole text, fewer if it has fewer.
 
     Texts are encoded as they are, each with a space put before it, which
     decoding takes away. An empty text has one segmentation without pieces; a
-    null text has one row with null score and ids.
+    null text has one row with null score and ids. The best segmentation is
+    decoded again, and `intact` tells whether that gives the text unchanged; it
+    is null for null texts and further segmentations.
     """
+    content = _contents(model)
 
     def encode(batches):
         segmenter = Segmenter(model)
         for batch in batches:
-            rows, ranks, scores, pieces, missing = [], [], [], [], []
+            rows, ranks, scores, pieces, intact, missing = [], [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 found = segmenter.segment(text, n) if text is not None else [(b"", None)]
                 for rank, (ids, score) in enumerate(found, 1):
@@ -188,39 +191,50 @@ def encode_n_best(docs: DataFrame, model: PieceModel, n: int = 3, id_col: str =
                     ranks.append(rank)
                     scores.append(score)
                     pieces.append(ids)
+                    intact.append(_spell(array("i", ids), content) == text if rank == 1 and text is not None else None)
                     missing.append(text is None)
                 if sum(map(len, pieces[-n:])) > 1 << 22 or len(pieces) >= 2000:
-                    yield _rows(batch, rows, ranks, scores, pieces, missing)
-                    rows, ranks, scores, pieces, missing = [], [], [], [], []
+                    yield _rows(batch, rows, ranks, scores, pieces, intact, missing)
+                    rows, ranks, scores, pieces, intact, missing = [], [], [], [], [], []
             if rows:
-                yield _rows(batch, rows, ranks, scores, pieces, missing)
+                yield _rows(batch, rows, ranks, scores, pieces, intact, missing)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(encode, f"id {kind}, rank int, score double, ids array<int>")
+            .mapInArrow(encode, f"id {kind}, rank int, score double, ids array<int>, intact boolean")
             .withColumnRenamed("id", id_col))
 
 
-def _rows(batch, rows, ranks, scores, pieces, missing) -> pa.RecordBatch:
+def _rows(batch, rows, ranks, scores, pieces, intact, missing) -> pa.RecordBatch:
     ends = np.cumsum([0, *(len(p) // 4 for p in pieces)]).astype(np.int32)
     values = pa.array(np.frombuffer(b"".join(pieces), dtype=np.int32))
     lists = pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array(missing))
     return pa.RecordBatch.from_arrays(
-        [batch.column("id").take(pa.array(rows)), pa.array(ranks, pa.int32()), pa.array(scores, pa.float64()), lists],
-        names=["id", "rank", "score", "ids"])
+        [batch.column("id").take(pa.array(rows)), pa.array(ranks, pa.int32()), pa.array(scores, pa.float64()), lists,
+         pa.array(intact, pa.bool_())],
+        names=["id", "rank", "score", "ids", "intact"])
 
 
-def decode(rows: DataFrame, model: PieceModel, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
-    """`rows` plus the text that the ids stand for, exactly as it was encoded; null ids give null."""
-    size = 1 + max([*model.bytes, *(i for i, _ in model.pieces.values())])
-    content = [b""] * size
+def _contents(model: PieceModel) -> list[bytes]:
+    """The bytes that each id stands for."""
+    content = [b""] * (1 + max([*model.bytes, *(i for i, _ in model.pieces.values())]))
     for piece, (i, _) in model.pieces.items():
         content[i] = piece.encode()
     for value, i in enumerate(model.bytes):
         content[i] = bytes([value])
+    return content
+
+
+def _spell(ids, content: list[bytes]) -> str:
+    """The text that was encoded as these ids."""
+    return b"".join([content[i] for i in ids])[1:].decode("utf-8", "replace")
+
+
+def decode(rows: DataFrame, model: PieceModel, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """`rows` plus the text that the ids stand for, exactly as it was encoded; null ids give null."""
+    content = _contents(model)
 
     def join(lists: pd.Series) -> pd.Series:
-        return lists.map(lambda ids: None if ids is None else
-                         b"".join([content[i] for i in ids])[1:].decode("utf-8", "replace"))
+        return lists.map(lambda ids: None if ids is None else _spell(ids, content))
 
     return rows.withColumn(text_col, F.pandas_udf(join, "string")(F.col(ids_col)))

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -86,6 +87,10 @@ def test_segmentation_is_exact_and_decodes(spark):
     back = decode(encode_n_best(table(spark, ODD_TEXTS), model), model).collect()
     assert all(row["text"] == ODD_TEXTS[row["doc_id"]] for row in back)
     assert {row["doc_id"] for row in back} == set(range(len(ODD_TEXTS)))
+    assert all(row["intact"] is (True if row["rank"] == 1 and row["text"] is not None else None) for row in back)
+    # With one id for " a" and " b", made up for the test, only one of them can come back.
+    twofold = replace(model, pieces={**model.pieces, " b": (model.pieces[" a"][0], 0.0)})
+    assert sorted(row["intact"] for row in encode_n_best(table(spark, ["a", "b"]), twofold, n=1).collect()) == [False, True]
 
     def every(text):
         """Scores of all segmentations of a text whose characters are all pieces."""
