@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.decontamination import build_postings, count_covered, find_passages, pack_windows
 from churnlens.llm.exact_search import top_inner_products
+from churnlens.llm.fill_middle import fill_in_middle, restored_text
+from churnlens.llm.importance import resample
 from churnlens.llm.jaccard_join import similar_documents
 from churnlens.llm.language_id import identify_language, learn_languages
 from churnlens.llm.quality import learn_quality, score_quality
@@ -15,6 +17,7 @@ from churnlens.llm.segmentation import encode_n_best, load_pieces
 from churnlens.llm.sentence_dedup import drop_repeated_sentences
 from churnlens.llm.sharding import shard_layout
 from churnlens.llm.toxicity import learn_toxicity, score_toxicity
+from churnlens.llm.word_bpe import decode_words, encode_words, load_vocabulary
 from churnlens.session import ensure_checkpoint_dir
 
 
@@ -106,3 +109,25 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best segmentations of every text into the pieces of the model in TOKENIZER_DIR, the best one decoded again."""
     return encode_n_best(table(spark, tables_dir, "documents"), load_pieces(), n=3)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much its words resemble the benchmark's, and its rank if it is drawn into the sample of a quarter."""
+    return resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def fill_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how it is cut for fill-in-middle training, with checksums of the example and of the text restored from it."""
+    examples = fill_in_middle(table(spark, tables_dir, "documents"))
+    return examples.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                           F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
+                           F.sha2(F.encode(restored_text(), "UTF-8"), 256).alias("restored_sha256"))
+
+
+def document_word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its number of tokens, with checksums of them and of the text that they decode to."""
+    vocabulary = load_vocabulary()
+    tokens = decode_words(encode_words(table(spark, tables_dir, "documents"), vocabulary), vocabulary, text_col="decoded")
+    return tokens.select("doc_id", F.expr("CAST(octet_length(ids) / 4 AS BIGINT)").alias("n_tokens"),
+                         F.sha2("ids", 256).alias("ids_sha256"),
+                         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
