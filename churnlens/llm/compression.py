@@ -9,14 +9,14 @@ SLICE_CHARS = 256
 DICTIONARY_BYTES = 64 << 10
 
 
-def dictionary(samples) -> bytes:
-    """Raw dictionary content from text samples, up to DICTIONARY_BYTES."""
+def dictionary(samples, size: int = DICTIONARY_BYTES) -> bytes:
+    """Raw dictionary content from text samples, up to `size` bytes."""
     data = bytearray()
     for sample in samples:
-        if len(data) >= DICTIONARY_BYTES:
+        if len(data) >= size:
             break
         data += sample + b"\n"
-    return bytes(data[:DICTIONARY_BYTES])
+    return bytes(data[:size])
 
 
 def compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -102,8 +102,9 @@ def fill_in_middle(docs: DataFrame, rule: FillMiddle = FillMiddle(), id_col: str
 
     `n_units` counts the text's lines or characters, `output` is the whole
     rearranged text, and the lengths of prefix and middle are in code points;
-    they are null for plain texts. Null and empty texts give an empty plain output of no units. Rows of
-    equal or null ids are cut by the same hash. Other columns are ignored.
+    they are null for plain texts. Null and empty texts give an empty plain
+    output of no units. Rows of equal or null ids are cut by the same hash. Other
+    columns are ignored.
     """
     marks = [mark.encode() for mark in (rule.prefix_mark, rule.suffix_mark, rule.middle_mark)]
 

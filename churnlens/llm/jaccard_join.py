@@ -3,8 +3,9 @@
 Texts with equal 5-gram sets form one class and take part once. Classes that
 share a band of MinHash values are connected, and each connected group of
 candidates is compared in pairs of blocks, so a large group is spread over many
-tasks and no pair of texts ever becomes a row. Inside a task MinHash values are
-compared a few at a time; a pair is dropped as soon as the posterior
+tasks and no pair of texts ever becomes a row. Inside a task, distances to a
+common pivot settle many pairs unseen. Of the others MinHash values are compared
+a few at a time; a pair is dropped as soon as the posterior
 probability that it reaches the threshold falls below the tolerance, and the
 pairs left are verified on their exact 5-gram sets.
 """
@@ -42,7 +43,7 @@ class JaccardJoin:
     bands: int = 32
     rows: int = 6
     step: int = 32
-    tolerance: float = 1e-4
+    tolerance: float = 1e-6
     block: int = 512
     block_shingles: int = 1 << 20
 
@@ -104,23 +105,6 @@ def _signer(join: JaccardJoin):
     return sign
 
 
-class _Forest:
-    """Union-find over row numbers."""
-
-    def __init__(self, n: int):
-        self.parent = list(range(n))
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        a, b = self.root(i), self.root(j)
-        self.parent[max(a, b)] = min(a, b)
-
-
 def _survivors(left: np.ndarray, right: np.ndarray, signatures: np.ndarray, limits: list[tuple[int, int]]):
     """Pairs (left[i], right[i]) that no look at their MinHash values has ruled out."""
     matches = np.zeros(len(left), dtype=np.int32)
@@ -140,36 +124,74 @@ def _overlaps(i: int, ids: list[np.ndarray], order: np.ndarray, begins: np.ndarr
     return np.bincount(order[shift + np.arange(sizes.sum())], minlength=n)
 
 
+def _connect(roots: np.ndarray, rows: np.ndarray) -> None:
+    """Give all rows of the groups that these rows are in the smallest of their roots."""
+    found = roots[rows]
+    if len(found) and (found != found[0]).any():
+        roots[np.isin(roots, found)] = found.min()
+
+
 def compare_blocks(texts, first, within: bool, copies, join: JaccardJoin, limits, hasher,
-                   factors) -> tuple[np.ndarray, list[int]]:
-    """Links of each text and its smallest connected row, over one pair of blocks.
+                   factors) -> tuple[np.ndarray, np.ndarray, int]:
+    """Links of each text, its smallest connected row, and how many pairs were compared, over one pair of blocks.
 
     `first` tells which rows are of the first block. With `within`, there is one
-    block and each pair in it is compared, else only pairs across the two. A link
+    block and each pair in it counts, else only pairs across the two. A link
     counts as many times as its partner's class has copies.
+
+    The Jaccard distance obeys the triangle inequality. So the texts' distances
+    to a pivot, the set of the 5-grams that most of them hold, settle many pairs
+    unseen: two texts near the pivot are linked, and two of unequal distance are
+    not. Only the pairs between are compared.
     """
     n = len(texts)
     sets = shingle_sets(*hasher.hash_texts(texts), join.words)
     signatures = np.stack([minhashes(s, factors) for s in sets])
-    rows_a, rows_b = np.flatnonzero(first), np.flatnonzero(~first)
-    links, forest = np.zeros(n, dtype=np.int64), _Forest(n)
     lengths = np.array([len(s) for s in sets])
     shingles, inverse = np.unique(np.concatenate(sets), return_inverse=True)
     ids = np.split(inverse, np.cumsum(lengths)[:-1])
     order = np.repeat(np.arange(n), lengths)[np.argsort(inverse, kind="stable")]
-    begins = np.concatenate([[0], np.cumsum(np.bincount(inverse, minlength=len(shingles)))])
-    for k, i in enumerate(rows_a):
-        others = rows_a[k + 1:] if within else rows_b
+    times = np.bincount(inverse, minlength=len(shingles))
+    begins = np.concatenate([[0], np.cumsum(times)])
+
+    pivot = times > n / 2
+    shared = np.array([pivot[i].sum() for i in ids])
+    distances = 1 - shared / (lengths + pivot.sum() - shared)
+    reach = 1 - join.threshold
+    rows = np.argsort(distances, kind="stable")
+    rows_a, rows_b = (rows, rows) if within else (rows[first[rows]], rows[~first[rows]])
+    from_b = distances[rows_b]
+    links, roots, compared = np.zeros(n, dtype=np.int64), np.arange(n), 0
+    if not len(rows_a) or not len(rows_b):
+        return links, roots, compared
+
+    def settle(side, other):
+        """Count links to the texts of the other side that are near enough to the pivot."""
+        near = np.searchsorted(distances[other], reach - distances[side] - 1e-9, side="right")
+        links[side] += np.concatenate([[0], np.cumsum(copies[other])])[near]
+        if within:
+            links[side] -= np.where(2 * distances[side] <= reach - 1e-9, copies[side], 0)
+        if near[0]:  # whatever is linked like this is linked to the text nearest to the pivot, too
+            _connect(roots, np.append(side[near > 0], other[0]))
+
+    settle(rows_a, rows_b)
+    if not within:
+        settle(rows_b, rows_a)
+    starts = np.searchsorted(from_b, reach - distances[rows_a] - 1e-9, side="right")
+    ends = np.searchsorted(from_b, distances[rows_a] + reach + 1e-9, side="right")
+    for k, (i, start, end) in enumerate(zip(rows_a, starts, ends)):
+        others = rows_b[max(start, k + 1) if within else start:end]
+        others = others[distances[others] >= distances[i] - reach - 1e-9]
+        compared += len(others)
         _, right = _survivors(np.full(len(others), i), others, signatures, limits)
         if not len(right):
             continue
-        shared = _overlaps(i, ids, order, begins, n)[right]
-        near = right[shared >= join.threshold * (lengths[i] + lengths[right] - shared) - 1e-9]
+        both = _overlaps(i, ids, order, begins, n)[right]
+        near = right[both >= join.threshold * (lengths[i] + lengths[right] - both) - 1e-9]
         links[i] += copies[near].sum()
         links[near] += copies[i]
-        for j in near:
-            forest.join(i, j)
-    return links, [forest.root(i) for i in range(n)]
+        _connect(roots, np.append(near, i))
+    return links, roots, compared
 
 
 def _comparer(join: JaccardJoin):
@@ -181,8 +203,8 @@ def _comparer(join: JaccardJoin):
         for group in whole_groups(batches, ["component", "p", "q"]):
             first = (group["block"] == group["p"]).to_numpy()
             within = group["p"].iloc[0] == group["q"].iloc[0]
-            links, roots = compare_blocks(group["text"].tolist(), first, within, group["copies"].to_numpy(),
-                                          join, limits, hasher, factors)
+            links, roots, _ = compare_blocks(group["text"].tolist(), first, within, group["copies"].to_numpy(),
+                                             join, limits, hasher, factors)
             yield pd.DataFrame({"node": group["node"], "links": links, "near": group["node"].to_numpy()[roots]})
 
     return compare
@@ -233,8 +255,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     bands = classes.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead < last")
-    edges = bands.join(shared.select("band", "lead"), "band").filter("node != lead").select("node", "lead")
-    groups = connected_components(edges, "node", "lead")
+    # Each class is tied to the least of its bands' leads, and so are these: about one edge a class, not one a band.
+    leads = (bands.join(shared.select("band", "lead"), "band").groupBy("node")
+             .agg(F.collect_set("lead").alias("leads")).withColumn("least", F.array_min("leads")))
+    edges = (leads.select(F.explode(F.array_union("leads", F.array("node"))).alias("node"), "least")
+             .filter("node != least").distinct())
+    groups = connected_components(edges, "node", "least")
 
     members = groups.join(classes.select("node", "head.id", "head.key", "copies", "size"), "node")
     sizes = members.groupBy("component").agg(F.ceil(F.greatest(

@@ -7,15 +7,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LABELS = 1000
-
 
 def label_counts(rows: DataFrame, label_col: str) -> dict:
-    """Rows per non-null label, the most frequent first; an error above MAX_LABELS labels."""
+    """Rows per non-null label, the most frequent first. One row per label reaches the driver."""
     counts = (rows.filter(F.col(label_col).isNotNull()).groupBy(label_col).count()
-              .orderBy(F.desc("count"), label_col).limit(MAX_LABELS + 1).collect())
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"{label_col} has more than {MAX_LABELS} values")
+              .orderBy(F.desc("count"), label_col).collect())
     return {row[0]: row[1] for row in counts}
 
 
@@ -28,12 +24,12 @@ def sample_by_label(rows: DataFrame, id_col: str, label_col: str, per_label: int
     ids = rows.select(F.col(id_col), F.col(label_col)).dropna()
     if not counts:
         return ids.limit(0)
-    share = F.lit(1.0)
-    for label, count in counts.items():
-        share = F.when(F.col(label_col) == F.lit(label), F.lit(min(1.0, 3.0 * per_label / count))).otherwise(share)
+    shares = rows.sparkSession.createDataFrame([(label, min(1.0, 3.0 * per_label / n)) for label, n in counts.items()],
+                                               f"`{label_col}` {ids.schema[label_col].dataType.simpleString()}, _share double")
     place = F.pmod(F.xxhash64(F.col(id_col), F.lit(17)), F.lit(1 << 30))
     order = Window.partitionBy(label_col).orderBy("_place", id_col)
-    return (ids.withColumn("_place", place).filter(F.col("_place") < share * (1 << 30))
+    return (ids.join(F.broadcast(shares), label_col)
+            .withColumn("_place", place).filter(F.col("_place") < F.col("_share") * (1 << 30))
             .withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_label)
             .select(id_col, label_col))
 

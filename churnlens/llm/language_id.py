@@ -11,6 +11,7 @@ from churnlens.llm.compression import DICTIONARY_BYTES, SLICE_CHARS, compressed_
 from churnlens.llm.labelled import label_counts, random_slice, sample_by_label
 
 UNDETERMINED = "und"
+ALL_BYTES = 8 << 20  # of all languages' dictionaries together
 _LETTERS = bytes(b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b >= 128 else 32 for b in range(256))
 _DROPPED = bytes(b for b in range(33, 128) if not chr(b).isalpha())
 
@@ -25,14 +26,20 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     """Dictionary content per language, the most frequent language first.
 
     At most DICTIONARY_BYTES per language are learned, from slices of
-    SLICE_CHARS characters out of as many texts as that takes.
+    SLICE_CHARS characters out of as many texts as that takes. Above 128
+    languages each gets an equal part of ALL_BYTES, so every one is learned and
+    the model's size stays bounded.
     """
     counts = label_counts(labelled, lang_col)
-    chosen = sample_by_label(labelled, id_col, lang_col, 2 * DICTIONARY_BYTES // SLICE_CHARS, counts)
+    size = min(DICTIONARY_BYTES, ALL_BYTES // max(len(counts), 1))
+    chosen = sample_by_label(labelled, id_col, lang_col, max(2 * size // SLICE_CHARS, 1), counts)
     slices = (labelled.join(F.broadcast(chosen.select(id_col)), id_col, "left_semi").filter(F.length(text_col) > 0)
               .select(F.col(lang_col).alias("lang"), random_slice(text_col, SLICE_CHARS).alias("part"))
               .distinct().orderBy(F.xxhash64("part"), "lang").collect())
-    return {lang: dictionary(letters_only(s["part"]) for s in slices if s["lang"] == lang) for lang in counts}
+    parts = {lang: [] for lang in counts}
+    for row in slices:
+        parts[row["lang"]].append(letters_only(row["part"]))
+    return {lang: dictionary(found, size) for lang, found in parts.items()}
 
 
 def identify_language(docs: DataFrame, languages: dict[str, bytes], text_col: str = "text",

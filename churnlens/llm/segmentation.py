@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED = 500_000  # beginnings of parts that a task keeps before it starts anew
+REMEMBERED = 400_000  # beginnings of parts that a task keeps before it starts anew
+LONGEST_REMEMBERED = 64  # characters; longer parts are rare, and their beginnings would take the square of that
 _PART = re.compile(r" *[A-Za-zÀ-ɏ]+| *[^ A-Za-zÀ-ɏ]+| +")
 _INFINITY = float("inf")
 
@@ -82,7 +83,37 @@ class _Forward(dict):
         data = character.encode("utf-8", "replace")
         return self.model.unknown * len(data), array("i", [self.model.bytes[b] for b in data]).tobytes()
 
+    def lattice(self, part: str) -> tuple[list[float], float, bytes]:
+        """Best score of every beginning of the part; second best score and best ids of the whole."""
+        scores, seconds, back = [0.0], [-_INFINITY], [(0, b"")]
+        for end in range(1, len(part) + 1):
+            ways = [(scores[start] + score, start, ids) for start, score, ids in self.pieces_before(part, end)]
+            best = max(ways, key=lambda way: way[0])
+            others = [way[0] for way in ways if way is not best]
+            scores.append(best[0])
+            seconds.append(max([*others, *(seconds[start] + score - scores[start] for score, start, _ in ways)]))
+            back.append(best[1:])
+        ids, at = [], len(part)
+        while at:
+            at, piece = back[at]
+            ids.append(piece)
+        return scores, seconds[-1], b"".join(reversed(ids))
+
+    def pieces_before(self, part: str, end: int):
+        """(start, score, ids) of every piece that ends there, the shortest first."""
+        for start in range(end - 1, -1, -1):
+            piece = self.ends.get(part[start:end], False)
+            if not piece and start == end - 1:
+                piece = self.spelt(part[start])
+            if piece is False:
+                break
+            if piece:
+                yield start, *piece
+
     def __missing__(self, part: str) -> tuple[float, float, bytes]:
+        if len(part) > LONGEST_REMEMBERED:
+            scores, second, ids = self.lattice(part)
+            return scores[-1], second, ids
         ends, done = self.ends, len(part) - 1
         while part[:done] not in self:
             done -= 1
@@ -116,23 +147,30 @@ class Segmenter:
         self.forward = _Forward(model)
 
     def n_best(self, part: str, n: int) -> list[tuple[bytes, float]]:
-        """The n best segmentations of a part, by A* from its end to its start."""
-        order, found = 0, []
-        queue = [(-self.forward[part][0], 0, len(part), 0.0, b"")]
+        """The n best segmentations of a part, by A* from its end to its start.
+
+        Ways from a place to the end leave the queue in the order of their scores,
+        so no more than the first n of each place can be part of a result.
+        """
+        if len(part) > LONGEST_REMEMBERED:
+            ahead = self.forward.lattice(part)[0]
+        else:
+            ahead = [self.forward[part[:end]][0] for end in range(len(part) + 1)]
+        order, found, left = 0, [], [0] * (len(part) + 1)
+        queue = [(-ahead[-1], 0, len(part), 0.0, None)]
         while queue and len(found) < n:
-            _, _, at, score, ids = heapq.heappop(queue)
+            _, _, at, score, way = heapq.heappop(queue)
+            left[at] += 1
             if at == 0:
-                found.append((ids, score))
-            for start in range(at - 1, -1, -1):
-                piece = self.forward.ends.get(part[start:at], False)
-                if not piece and start == at - 1:
-                    piece = self.forward.spelt(part[start])
-                if piece is False:
-                    break
-                if piece:
+                ids = []
+                while way:
+                    piece, way = way
+                    ids.append(piece)
+                found.append((b"".join(ids), score))
+            elif left[at] <= n:
+                for start, gain, piece in self.forward.pieces_before(part, at):
                     order += 1
-                    total = score + piece[0]
-                    heapq.heappush(queue, (-(total + self.forward[part[:start]][0]), order, start, total, piece[1] + ids))
+                    heapq.heappush(queue, (-(score + gain + ahead[start]), order, start, score + gain, (piece, way)))
         return found
 
     def segment(self, text: str, n: int) -> list[tuple[bytes, float]]:
@@ -151,6 +189,9 @@ class Segmenter:
         # Any of the n best differs from the best only in parts among the n - 1 of the smallest gaps.
         open_parts = [at for _, at in heapq.nsmallest(n - 1, zip(gaps, range(len(gaps)))) if gaps[at] < _INFINITY]
         options = [self.n_best(parts[at], n) for at in open_parts]
+        for at, option in zip(open_parts, options):  # of equally good ones, take the same best as the search
+            ids[at] = option[0][0]
+        results = [(b"".join(ids), total)]
         start = (0,) * len(options)
         queue, seen = [(0.0, start)], {start}
         while queue and len(results) <= n:
