@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.words import WordHasher, distinct, slices
+from churnlens.llm.workers import thrifty
 
 WINDOWS_PER_BLOCK = 100_000
 
@@ -57,7 +58,7 @@ def build_postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                     "positions": [_pack(np.diff(order, prepend=np.int32(0)))]})
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInPandas(index, f"ids array<{kind}>, n_words array<bigint>, words binary, counts binary, "
+    return texts.mapInPandas(thrifty(index), f"ids array<{kind}>, n_words array<bigint>, words binary, counts binary, "
                                     "positions binary")
 
 
@@ -87,7 +88,7 @@ def pack_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "tex
                                         "windows": [np.stack(rows).tobytes()]})
 
     texts = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL")
-    return texts.mapInPandas(pack, f"items array<{kind}>, owners array<int>, sizes array<int>, windows binary")
+    return texts.mapInPandas(thrifty(pack), f"items array<{kind}>, owners array<int>, sizes array<int>, windows binary")
 
 
 class PostingsBlock:
@@ -179,7 +180,7 @@ def find_passages(postings: DataFrame, windows: DataFrame, id_col: str = "doc_id
                 yield pd.DataFrame([(row.ids[d], row.n_words[d], *found) for d, found in hits.items()],
                                    columns=["id", "n_words", "spans", "items", "near_items"])
 
-    found = postings.crossJoin(windows).mapInPandas(search, schema)
+    found = postings.crossJoin(windows).mapInPandas(thrifty(search), schema)
     # Every document, so that those without a match and searches without items have a row too.
     every = (postings.select(F.explode(F.arrays_zip("ids", "n_words")).alias("d"))
              .selectExpr("d.ids AS id", "d.n_words AS n_words", "NULL AS spans", "NULL AS items", "NULL AS near_items"))

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.llm.workers import thrifty
+
 SHARD_ROWS = 8192
 STEP_ROWS = 1024
 PROBE_TERMS = 8
@@ -44,7 +46,7 @@ def _packed(rows: DataFrame, ids: str, matrix: str, width: str) -> DataFrame:
                 values = np.stack([np.pad(np.asarray(v, dtype=np.int64), (0, size - len(v))) for v in part["v"]])
                 yield pd.DataFrame({ids: [part["id"].tolist()], matrix: [values.tobytes()], width: [size]})
 
-    return rows.mapInPandas(pack, f"{ids} array<{kind}>, {matrix} binary, {width} int")
+    return rows.mapInPandas(thrifty(pack), f"{ids} array<{kind}>, {matrix} binary, {width} int")
 
 
 class Shard:
@@ -111,7 +113,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10, id_c
     shards = _packed(quantized(vectors, id_col, vector_col, scale), "ids", "matrix", "width")
     asked = _packed(quantized(queries, id_col, vector_col, scale), "q_ids", "q_matrix", "q_width")
     # Blocks of queries against blocks of vectors, a few rows on either side.
-    found = shards.crossJoin(asked).mapInPandas(search, f"query_id {kind}, id {kind}, score bigint")
+    found = shards.crossJoin(asked).mapInPandas(thrifty(search), f"query_id {kind}, id {kind}, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.words import text_slices
+from churnlens.llm.workers import thrifty
 
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 
@@ -134,7 +135,7 @@ def fill_in_middle(docs: DataFrame, rule: FillMiddle = FillMiddle(), id_col: str
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        *(hash_group(id_col, rule.seed, k).alias(f"h{k}") for k in range(4)))
-    return (rows.mapInArrow(transform, f"id {kind}, n_units bigint, form string, prefix_chars bigint, "
+    return (rows.mapInArrow(thrifty(transform), f"id {kind}, n_units bigint, form string, prefix_chars bigint, "
                                        "middle_chars bigint, output string")
             .withColumnRenamed("id", id_col))
 

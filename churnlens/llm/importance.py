@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.words import text_slices
+from churnlens.llm.workers import thrifty
 from churnlens.session import ensure_checkpoint_dir
 
 LONG_WORD = 64  # bytes; longer words are hashed one by one
@@ -101,7 +102,7 @@ def count_features(texts: DataFrame, buckets: int, text_col: str = "text") -> Da
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["bucket", "count"])
 
-    return (texts.select(text_col).mapInArrow(count, "bucket int, count bigint")
+    return (texts.select(text_col).mapInArrow(thrifty(count), "bucket int, count bigint")
             .groupBy("bucket").agg(F.sum("count").alias("count")))
 
 
@@ -139,7 +140,7 @@ def weigh_texts(docs: DataFrame, gains: np.ndarray, id_col: str = "doc_id", text
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(weigh, f"id {kind}, n_words bigint, n_features bigint, weight bigint")
+            .mapInArrow(thrifty(weigh), f"id {kind}, n_words bigint, n_features bigint, weight bigint")
             .withColumnRenamed("id", id_col))
 
 

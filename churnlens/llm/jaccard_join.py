@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
 from churnlens.llm.words import WordHasher, mix, shingle_sets, text_slices
+from churnlens.llm.workers import thrifty
 from churnlens.session import ensure_checkpoint_dir
 
 
@@ -246,7 +247,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kind = docs.schema[id_col].dataType.simpleString()
     texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL")
              .withColumn("key", F.xxhash64("text")))
-    signed = texts.mapInArrow(_signer(join), f"id {kind}, key bigint, shape binary, bands array<bigint>, size int").checkpoint()
+    signed = texts.mapInArrow(thrifty(_signer(join)), f"id {kind}, key bigint, shape binary, bands array<bigint>, size int").checkpoint()
 
     # A class is known by a number that the checkpoint fixes, since ids may repeat; `head` tells one of its texts.
     classes = (signed.filter("shape IS NOT NULL").groupBy("shape")
@@ -272,7 +273,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .select("node", "text", "copies", "component", "block",
                       F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q")))
     tasks = placed.repartition("component", "p", "q").sortWithinPartitions("component", "p", "q")
-    found = tasks.mapInPandas(_comparer(join), "node bigint, links bigint, near bigint").checkpoint()
+    found = tasks.mapInPandas(thrifty(_comparer(join)), "node bigint, links bigint, near bigint").checkpoint()
 
     joined = connected_components(found.filter("links > 0"), "node", "near")
     smallest = (joined.join(classes.select("node", "head.id"), "node")

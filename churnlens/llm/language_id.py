@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.compression import DICTIONARY_BYTES, SLICE_CHARS, compressed_sizes, compressor, dictionary
 from churnlens.llm.labelled import label_counts, random_slice, sample_by_label
+from churnlens.llm.workers import thrifty
 
 UNDETERMINED = "und"
 ALL_BYTES = 8 << 20  # of all languages' dictionaries together
@@ -75,4 +76,4 @@ def identify_language(docs: DataFrame, languages: dict[str, bytes], text_col: st
 
     kept = docs.drop("best_lang", "lang_score", "lang_pred")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(predict, f"{fields}, best_lang string, lang_score double, lang_pred string")
+    return kept.mapInPandas(thrifty(predict), f"{fields}, best_lang string, lang_score double, lang_pred string")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.compression import DICTIONARY_BYTES, SLICE_CHARS, compressed_sizes, compressor, dictionary
 from churnlens.llm.labelled import fit_logistic, label_counts, random_slice, sample_by_label, sigmoid
+from churnlens.llm.workers import thrifty
 
 CALIBRATION_ROWS = 4000  # labelled texts per class that fix the calibration
 
@@ -47,7 +48,7 @@ def _measure(docs: DataFrame, bad: bytes, good: bytes, text_col: str) -> DataFra
             yield pdf.assign(_difference=difference, _ratio=ratio)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInPandas(measure, f"{fields}, _difference double, _ratio double")
+    return docs.mapInPandas(thrifty(measure), f"{fields}, _difference double, _ratio double")
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -98,4 +99,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
             yield pdf.assign(quality_score=np.where(np.isnan(difference), model.prior, scores))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return _measure(kept, model.bad, model.good, text_col).mapInPandas(calibrate, f"{fields}, quality_score double")
+    return _measure(kept, model.bad, model.good, text_col).mapInPandas(thrifty(calibrate), f"{fields}, quality_score double")

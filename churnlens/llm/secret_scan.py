@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.workers import thrifty
+
 LEDGER_SCHEMA = ("blob string, rules string, "
                  "findings array<struct<kind string, start int, end int>>")
 
@@ -78,7 +80,7 @@ def scan_new_blobs(versions: DataFrame, text_col: str = "text", ledger: DataFram
             found = [[{"kind": k, "start": s, "end": e} for k, s, e in find_secrets(t, rules)] for t in pdf["text"]]
             yield pd.DataFrame({"blob": pdf["blob"], "rules": rules_version, "findings": found})
 
-    return blobs.dropDuplicates(["blob"]).mapInPandas(scan, LEDGER_SCHEMA)
+    return blobs.dropDuplicates(["blob"]).mapInPandas(thrifty(scan), LEDGER_SCHEMA)
 
 
 def findings_by_path(versions: DataFrame, ledger: DataFrame, path_col: str, text_col: str = "text",

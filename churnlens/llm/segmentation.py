@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.workers import thrifty
+
 MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED = 400_000  # beginnings of parts that a task keeps before it starts anew
 LONGEST_REMEMBERED = 64  # characters; longer parts are rare, and their beginnings would take the square of that
@@ -242,7 +244,7 @@ def encode_n_best(docs: DataFrame, model: PieceModel, n: int = 3, id_col: str =
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(encode, f"id {kind}, rank int, score double, ids array<int>, intact boolean")
+            .mapInArrow(thrifty(encode), f"id {kind}, rank int, score double, ids array<int>, intact boolean")
             .withColumnRenamed("id", id_col))
 
 

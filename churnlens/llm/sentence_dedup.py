@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.words import WordHasher, mix, slices
+from churnlens.llm.workers import thrifty
 
 LONG_SENTENCE = 12
 _SPACE, _BREAK, _STOP, _FULL_STOP, _UNSPACED, _CLINGS = 1, 2, 4, 8, 16, 32
@@ -157,7 +158,7 @@ def drop_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: s
                                     "run": np.concatenate(hashes).view(np.int64)})
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL")
-    runs = texts.mapInPandas(hash_runs, f"id {kind}, place int, run bigint")
+    runs = texts.mapInPandas(thrifty(hash_runs), f"id {kind}, place int, run bigint")
     repeated = (runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                 .filter("first < last").select("run", "first"))
     found = (runs.join(repeated, "run").filter("id > first")
@@ -190,4 +191,4 @@ def drop_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: s
     kept = docs.drop("_places", "n_sentences", "n_removed")
     marked = kept.join(found.withColumnRenamed("id", "_id"), kept[id_col] == F.col("_id"), "left").drop("_id")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return marked.mapInPandas(remove, f"{fields}, n_sentences int, n_removed int")
+    return marked.mapInPandas(thrifty(remove), f"{fields}, n_sentences int, n_removed int")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.labelled import label_counts, sample_by_label, sigmoid
 from churnlens.llm.words import distinct, text_slices
+from churnlens.llm.workers import thrifty
 from churnlens.session import ensure_checkpoint_dir
 
 TRAINING_ROWS = 5000  # labelled texts per class
@@ -148,7 +149,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     ensure_checkpoint_dir(docs.sparkSession)
     rows = (docs.join(F.broadcast(chosen), id_col).select(F.col("_label").alias("label"), F.col(text_col).alias("text"))
-            .mapInPandas(extract, "label int, features array<bigint>, swaps array<string>").checkpoint())
+            .mapInPandas(thrifty(extract), "label int, features array<bigint>, swaps array<string>").checkpoint())
     classes = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     if len(classes) < 2:
         return ToxicityModel(float(np.log((counts[1] + 1) / (counts[0] + 1))))
@@ -170,7 +171,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             yield pd.DataFrame({"label": pdf["label"], "columns": [
                 np.searchsorted(names, f[np.isin(f, names)]).tolist() for f in pdf["features"]]})
 
-    texts = rows.mapInPandas(select, "label int, columns array<int>").toPandas()
+    texts = rows.mapInPandas(thrifty(select), "label int, columns array<int>").toPandas()
     y, n = texts["label"].to_numpy(dtype=float), len(names)
     row = np.repeat(np.arange(len(y)), texts["columns"].map(len))
     design = SparseRows(np.concatenate([row, np.arange(len(y))]),
@@ -210,4 +211,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
                                              names=[*batch.schema.names, "toxicity"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(score, f"{fields}, toxicity double")
+    return kept.mapInArrow(thrifty(score), f"{fields}, toxicity double")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.words import text_slices
+from churnlens.llm.workers import thrifty
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 REMEMBERED = 400_000  # entries that a task keeps in each of its tables before it starts them anew
@@ -252,7 +253,7 @@ def encode_words(docs: DataFrame, vocabulary: WordVocabulary, id_col: str = "doc
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(encode, f"id {kind}, ids binary").withColumnRenamed("id", id_col))
+            .mapInArrow(thrifty(encode), f"id {kind}, ids binary").withColumnRenamed("id", id_col))
 
 
 def decode_words(rows: DataFrame, vocabulary: WordVocabulary, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -275,4 +276,4 @@ def decode_words(rows: DataFrame, vocabulary: WordVocabulary, ids_col: str = "id
                                                  names=[*part.schema.names, text_col])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(decode, f"{fields}, `{text_col}` string")
+    return kept.mapInArrow(thrifty(decode), f"{fields}, `{text_col}` string")
