@@ -125,23 +125,28 @@ def roc_auc(scored: DataFrame, ranges: int = SCORE_RANGES) -> DataFrame:
                F.col("area") / F.col("positives").cast("double") / F.col("negatives")).alias("roc_auc"))
 
 
-def approx_roc_auc(scored: DataFrame, bins: int = 1 << 16) -> DataFrame:
-    """ROC AUC from score bins: scores are cut into `bins` equal-width bins per model.
-
-    Only bin counts (at most `bins` per model) reach the running sums, so the
-    cost after the first aggregation does not grow with the rows. Scores that
-    share a bin count as ties.
+def approx_roc_auc(scored: DataFrame, bins: int = 512) -> DataFrame:
+    """ROC AUC per model from score bins that hold about equally many rows; models lacking a class are left out.
+
+    Bins are cut at approximate quantiles, and a score that is a cut has a bin of
+    its own, so a very common score costs no accuracy. All others share a bin with
+    at most some 1/bins of the rows. Scores that share a bin count as ties, which
+    moves the AUC by no more than the largest share: 0.0025 with 512 bins and the
+    quantiles' own error, whatever the scores.
     """
-    bounds = scored.groupBy("model").agg(F.min("score").alias("lo"), F.max("score").alias("hi"))
-    width = F.col("hi") - F.col("lo")
-    b = F.when(width > 0, F.least(F.floor((F.col("score") - F.col("lo")) / width * bins),
-                                  F.lit(bins - 1))).otherwise(F.lit(0))
-    binned = (scored.join(F.broadcast(bounds), "model")
-              .select("model", b.cast("double").alias("score"), "label"))
-    exact_on_bins = roc_auc(binned, ranges=64)
-    return exact_on_bins.select("model", "positives", "negatives",
-                                F.col("roc_auc").alias("approx_roc_auc")).filter(
-        (F.col("positives") > 0) & (F.col("negatives") > 0))
+    cuts = scored.groupBy("model").agg(F.array_sort(F.array_distinct(F.percentile_approx(
+        "score", [i / bins for i in range(1, bins)], 20 * bins))).alias("cuts"))
+    # Binary search for the number of cuts below the score; one row of cuts per model.
+    rows = scored.select("model", "label", "score").join(F.broadcast(cuts), "model").withColumn("at", F.lit(0))
+    step = bins // 2
+    while step:
+        below = (F.col("at") + step <= F.size("cuts")) & (F.get("cuts", F.col("at") + step - 1) < F.col("score"))
+        rows = rows.withColumn("at", F.col("at") + F.when(below, step).otherwise(0))
+        step //= 2
+    place = 2 * F.col("at") + F.when(F.get("cuts", F.col("at")) == F.col("score"), 1).otherwise(0)
+    binned = roc_auc(rows.select("model", "label", place.cast("double").alias("score")), ranges=64)
+    return (binned.filter((F.col("positives") > 0) & (F.col("negatives") > 0))
+            .withColumnRenamed("roc_auc", "approx_roc_auc"))
 
 
 def roc_curve(scored: DataFrame, ranges: int = SCORE_RANGES) -> DataFrame:

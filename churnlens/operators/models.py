@@ -32,7 +32,7 @@ from churnlens.operators.encoding import DesignSpec, encoder_stage, fit_design,
 from churnlens.operators.sampling import stratified_split
 from churnlens.schema import FEATURE_TABLE_COLUMNS, KEY
 from churnlens.session import ensure_checkpoint_dir
-from churnlens.sources.store import path_exists
+from churnlens.sources.store import path_exists, read_line, write_line
 from churnlens.sources.tables import MissingInputError
 
 LOGISTIC = "logistic_regression"
@@ -114,7 +114,12 @@ def scaling_stage(scaling: list[tuple[float, float]]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
-def _newton_partials(w: np.ndarray, means: np.ndarray, scales: np.ndarray):
+def design_rows(rows: DataFrame, spec: DesignSpec, *keep) -> DataFrame:
+    """The encoded entries as one array column `x`, and `keep` columns."""
+    return rows.select(F.array(*[f"f_{i}" for i in range(spec.size)]).alias("x"), *keep)
+
+
+def _newton_partials(w: np.ndarray, means: np.ndarray, scales: np.ndarray, weights: dict[int, float]):
     """Per-partition gradient, Hessian and loss of the logistic log-likelihood at `w`."""
     p = len(means)
 
@@ -128,9 +133,10 @@ def _newton_partials(w: np.ndarray, means: np.ndarray, scales: np.ndarray):
             y = pdf["label"].to_numpy(dtype=float)
             margin = x @ w
             prob = 0.5 * (1.0 + np.tanh(0.5 * margin))
-            g += x.T @ (prob - y)
-            h += (x * (prob * (1.0 - prob))[:, None]).T @ x
-            loss += float(np.sum(np.logaddexp(0.0, margin) - y * margin))
+            share = np.where(y == 1, weights.get(1, 1.0), weights.get(0, 1.0))
+            g += x.T @ (share * (prob - y))
+            h += (x * (share * prob * (1.0 - prob))[:, None]).T @ x
+            loss += float(np.sum(share * (np.logaddexp(0.0, margin) - y * margin)))
         yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "loss": [loss]})
 
     return partials
@@ -140,7 +146,8 @@ def _sum_partials(a, b):
     return a[0] + b[0], a[1] + b[1], a[2] + b[2]
 
 
-def fit_logistic(ts: TrainingSet, c: float = 1.0, max_iter: int = 50, tol: float = 1e-10) -> PipelineModel:
+def fit_logistic(ts: TrainingSet, c: float = 1.0, max_iter: int = 50, tol: float = 1e-10,
+                 weights: dict[int, float] | None = None, added: DataFrame | None = None) -> PipelineModel:
     """L2-penalized logistic regression on standardized features, solved by Newton's method.
 
     Minimizes sum(log-loss) + |w|^2 / (2C) with an unpenalized intercept. Each
@@ -149,11 +156,15 @@ def fit_logistic(ts: TrainingSet, c: float = 1.0, max_iter: int = 50, tol: float
     them, and the driver solves the (p + 1)-square Newton system. The penalty
     makes the objective strictly convex, so a handful of passes reach the
     exact minimizer, where L-BFGS would need hundreds.
+
+    `weights` multiplies the loss of each class's rows. `added` has further
+    training rows (x, label); scaling is still learned from the real ones.
     """
     spec = ts.spec
     scaling = fit_scaling(ts.part(False), spec)
     # One array column per row: a single Arrow list per batch instead of p columns.
-    train = ts.part(False).select(F.array(*[f"f_{i}" for i in range(spec.size)]).alias("x"), "label").cache()
+    train = design_rows(ts.part(False), spec, "label")
+    train = (train if added is None else train.unionByName(added.select("x", "label"))).cache()
     means = np.array([m for m, _ in scaling])
     scales = np.array([s for _, s in scaling])
     p = spec.size
@@ -163,7 +174,7 @@ def fit_logistic(ts: TrainingSet, c: float = 1.0, max_iter: int = 50, tol: float
     schema = "g array<double>, h array<double>, loss double"
     iterations = 0
     for iterations in range(1, max_iter + 1):
-        parts = train.mapInPandas(_newton_partials(w, means, scales), schema)
+        parts = train.mapInPandas(_newton_partials(w, means, scales, weights or {}), schema)
         g, h, _loss = parts.rdd.map(
             lambda r: (np.array(r["g"]), np.array(r["h"]), r["loss"])).treeReduce(_sum_partials)
         grad = g + penalty * w
@@ -227,6 +238,17 @@ def save_model(model: PipelineModel, spec: DesignSpec, path: str) -> None:
      .write.mode("overwrite").json(f"{path}/design"))
 
 
+def save_threshold(spark: SparkSession, path: str, threshold: float) -> None:
+    """Keep with a saved model the probability from which on it predicts churn."""
+    write_line(spark, f"{path}/threshold", repr(float(threshold)))
+
+
+def load_threshold(spark: SparkSession, path: str) -> float:
+    """The threshold saved with a model, or the usual one."""
+    saved = f"{path}/threshold"
+    return float(read_line(spark, saved)) if path_exists(spark, saved) else THRESHOLD
+
+
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, DesignSpec]:
     """Load a saved model; a missing model is an error naming the training job."""
     if not path_exists(spark, f"{path}/stages"):

@@ -214,9 +214,10 @@ def evaluate_churn_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- scoring -------------------------------------------------------------------
 
 def export_scores(ws: Workspace) -> DataFrame:
-    """Score every feature-table row with the saved logistic model; store and export CSV."""
-    fitted, _ = models.load_model(ws.spark, ws.model_path(models.LOGISTIC))
-    scored = score_rows(fitted, read_features(ws), FEATURE_TABLE_COLUMNS)
+    """Score every feature-table row with the saved logistic model and its threshold; store and export CSV."""
+    path = ws.model_path(models.LOGISTIC)
+    fitted, _ = models.load_model(ws.spark, path)
+    scored = score_rows(fitted, read_features(ws), FEATURE_TABLE_COLUMNS, models.load_threshold(ws.spark, path))
     ws.store.write("dashboard_scores", scored)
     stored = ws.store.read("dashboard_scores")
     write_csv(stored, f"{ws.root}/exports/dashboard_scores_csv")

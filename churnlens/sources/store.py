@@ -28,7 +28,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_line(spark: SparkSession, path: str) -> str:
+    """The first line of a small file."""
     fs, jpath = _fs(spark, path)
     stream = fs.open(jpath)
     try:
@@ -39,7 +40,7 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
+def write_line(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file next to `path`, then rename it over `path` in one step."""
     fs, jpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
@@ -70,7 +71,7 @@ class Store:
         pointer = f"{self.table_dir(name)}/{_POINTER}"
         if not path_exists(self.spark, pointer):
             return None
-        return f"{self.table_dir(name)}/{_read_text(self.spark, pointer).strip()}"
+        return f"{self.table_dir(name)}/{read_line(self.spark, pointer).strip()}"
 
     def exists(self, name: str) -> bool:
         return self.path(name) is not None
@@ -84,7 +85,7 @@ class Store:
         version = version or f"v-{uuid.uuid4().hex}"
         target = f"{self.table_dir(name)}/{version}"
         df.write.mode("overwrite").parquet(target)
-        _write_text_atomic(self.spark, f"{self.table_dir(name)}/{_POINTER}", version)
+        write_line(self.spark, f"{self.table_dir(name)}/{_POINTER}", version)
         return target
 
     def read(self, name: str, produced_by: str | None = None) -> DataFrame:

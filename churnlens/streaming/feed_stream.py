@@ -1,8 +1,10 @@
-"""Streaming jobs over landed feed files: latest state, deduplication, daily flags, scoring.
+"""Streaming jobs over landed feed files: latest state, deduplication, daily flags, scoring, churn alerts.
 
-Every micro-batch appends its results in a folder named after the stream and
-the batch. A batch replayed after a failure writes the same folder again, and
-a stream started on a new checkpoint never meets the folders of an older one.
+Every micro-batch appends its results under a name of its own, made from the
+stream and the batch. A batch replayed after a failure replaces what it wrote,
+and a stream started on a new checkpoint never meets the results of an older
+one. Results of many batches are merged, so a batch opens few files however
+many came before it.
 """
 
 from __future__ import annotations
@@ -15,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnlens.operators.alerts import STATE, churn_alerts
 from churnlens.operators.feed import latest_state, utc_date
 from churnlens.operators.models import feed_feature_rows, score_rows
 from churnlens.schema import FEED_COLUMNS, FEED_SCHEMA, KEY
-from churnlens.sources.store import path_exists
 from churnlens.sources.tables import MissingInputError
+from churnlens.streaming.batch_log import BatchLog
 
 ON_TIME_MICROS = 48 * 3_600_000_000
-BATCH = "stream_batch"
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 100) -> DataFrame:
@@ -47,53 +49,54 @@ def _start(spark: SparkSession, source_dir: str, checkpoint_dir: str, available_
     return writer.start()
 
 
-def _append(rows: DataFrame, table_dir: str, name: str) -> None:
-    rows.write.mode("overwrite").parquet(f"{table_dir}/{BATCH}={name}")
+def _read(log: BatchLog, job: str) -> DataFrame:
+    rows = log.read()
+    if rows is None:
+        raise MissingInputError(f"no stored results at {log.root}; run the {job} job first")
+    return rows
 
 
-def _read(spark: SparkSession, table_dir: str, job: str) -> DataFrame:
-    if not path_exists(spark, table_dir):
-        raise MissingInputError(f"no stored results at {table_dir}; run the {job} job first")
-    return spark.read.parquet(table_dir)
-
-
-def unseen_records(batch: DataFrame, seen_dir: str, name: str) -> DataFrame:
-    """Records of the batch that no other batch in `seen_dir` holds, one row per record_id.
+def unseen_records(batch: DataFrame, seen: BatchLog, name: str) -> DataFrame:
+    """Records of the batch that no other batch in `seen` holds, one row per record_id.
 
     Copies of a record share received_at, so only rows of the batch's own span of
     arrival times are looked up: the state read stays bounded, and a record is
     never dropped for arriving late.
     """
     records = batch.dropDuplicates(["record_id"])
-    spark = batch.sparkSession
     span = batch.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
-    if span["first"] is None or not path_exists(spark, seen_dir):
+    others = seen.read(but=name)
+    if span["first"] is None or others is None:
         return records
-    seen = (spark.read.parquet(seen_dir)
-            .filter((F.col(BATCH) != name) & F.col("received_at").between(span["first"], span["last"])))
-    return records.join(seen.select("record_id"), "record_id", "left_anti")
+    others = others.filter(F.col("received_at").between(span["first"], span["last"]))
+    return records.join(others.select("record_id"), "record_id", "left_anti")
 
 
-def _remember(records: DataFrame, seen_dir: str, name: str) -> None:
-    _append(records.select("record_id", "received_at"), seen_dir, name)
+def _remember(records: DataFrame, seen: BatchLog, name: str) -> None:
+    seen.append(records.select("record_id", "received_at"), name)
 
 
 # -- latest state -------------------------------------------------------------
 
+def _latest_log(spark: SparkSession, store_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{store_dir}/latest_state", latest_state)
+
+
 def start_latest_state(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     """Append each batch's newest record per key; `read_latest_state` resolves them.
 
     What a batch writes follows its own size, not the table's.
     """
+    log = _latest_log(spark, store_dir)
     return _start(spark, source_dir, checkpoint_dir, available_now,
-                  lambda batch, name: _append(latest_state(batch), f"{store_dir}/latest_state", name))
+                  lambda batch, name: log.append(latest_state(batch), name))
 
 
 def read_latest_state(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per key the newest record seen so far."""
-    changes = _read(spark, f"{store_dir}/latest_state", "stream_upsert_latest_state")
-    return latest_state(changes.drop(BATCH)).select(*FEED_COLUMNS)
+    changes = _read(_latest_log(spark, store_dir), "stream_upsert_latest_state")
+    return latest_state(changes).select(*FEED_COLUMNS)
 
 
 # -- deduplication --------------------------------------------------------------
@@ -101,12 +104,13 @@ def read_latest_state(spark: SparkSession, store_dir: str) -> DataFrame:
 def start_dedup(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                 available_now: bool = True) -> StreamingQuery:
     """Append each distinct record once to the table at `sink_dir`."""
+    log = BatchLog(spark, sink_dir)
     return _start(spark, source_dir, checkpoint_dir, available_now,
-                  lambda batch, name: _append(unseen_records(batch, sink_dir, name), sink_dir, name))
+                  lambda batch, name: log.append(unseen_records(batch, log, name), name))
 
 
 def read_distinct_records(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return _read(spark, sink_dir, "stream_dedup_redeliveries").select(
+    return _read(BatchLog(spark, sink_dir), "stream_dedup_redeliveries").select(
         "record_id", *[c for c in FEED_COLUMNS if c != "record_id"])
 
 
@@ -124,6 +128,16 @@ def daily_flags(records: DataFrame) -> DataFrame:
         F.count_if(~on_time).alias("late_excluded"))
 
 
+def add_flags(counts: DataFrame) -> DataFrame:
+    """One row per day from the counts of several batches."""
+    return counts.groupBy("as_of_date").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("records", "churn_yes", "late_excluded")])
+
+
+def _flags_log(spark: SparkSession, store_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{store_dir}/daily_churn_flags", add_flags)
+
+
 def start_daily_flags(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
                       available_now: bool = True) -> StreamingQuery:
     """Append each batch's counts per day; `read_daily_flags` adds them up.
@@ -131,19 +145,18 @@ def start_daily_flags(spark: SparkSession, source_dir: str, store_dir: str, chec
     No on-time record can arrive later than 48 hours after its day, so from then
     on a day's `records` and `churn_yes` stand still while late records still count.
     """
+    flags, seen = _flags_log(spark, store_dir), BatchLog(spark, f"{store_dir}/seen")
 
     def count(batch: DataFrame, name: str) -> None:
-        records = unseen_records(batch, f"{store_dir}/seen", name)
-        _append(daily_flags(records), f"{store_dir}/daily_churn_flags", name)
-        _remember(records, f"{store_dir}/seen", name)
+        records = unseen_records(batch, seen, name)
+        flags.append(daily_flags(records), name)
+        _remember(records, seen, name)
 
     return _start(spark, source_dir, checkpoint_dir, available_now, count)
 
 
 def read_daily_flags(spark: SparkSession, store_dir: str) -> DataFrame:
-    counts = _read(spark, f"{store_dir}/daily_churn_flags", "stream_daily_churn_flags")
-    return counts.groupBy("as_of_date").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("records", "churn_yes", "late_excluded")])
+    return add_flags(_read(_flags_log(spark, store_dir), "stream_daily_churn_flags"))
 
 
 # -- scoring ---------------------------------------------------------------------
@@ -151,14 +164,45 @@ def read_daily_flags(spark: SparkSession, store_dir: str) -> DataFrame:
 def start_scoring(spark: SparkSession, model: PipelineModel, source_dir: str, sink_dir: str,
                   checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Score each distinct arriving record with a fixed saved model; append to `sink_dir`/scores."""
+    scores, seen = BatchLog(spark, f"{sink_dir}/scores"), BatchLog(spark, f"{sink_dir}/seen")
 
     def score(batch: DataFrame, name: str) -> None:
-        records = unseen_records(batch, f"{sink_dir}/seen", name)
-        _append(score_rows(model, feed_feature_rows(records), ["record_id", KEY, "as_of"]), f"{sink_dir}/scores", name)
-        _remember(records, f"{sink_dir}/seen", name)
+        records = unseen_records(batch, seen, name)
+        scores.append(score_rows(model, feed_feature_rows(records), ["record_id", KEY, "as_of"]), name)
+        _remember(records, seen, name)
 
     return _start(spark, source_dir, checkpoint_dir, available_now, score)
 
 
 def read_stream_scores(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return _read(spark, f"{sink_dir}/scores", "stream_score_feed").drop(BATCH)
+    return _read(BatchLog(spark, f"{sink_dir}/scores"), "stream_score_feed")
+
+
+# -- churn alerts ------------------------------------------------------------------
+
+def newest_states(records: DataFrame) -> DataFrame:
+    """Per key, what alerts need to know of its newest record."""
+    return (records.groupBy(KEY).agg(F.max(F.struct(*STATE)).alias("state")).select(KEY, "state.*"))
+
+
+def start_alerts(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Append an alert as soon as a record shows a retained subscriber as churned.
+
+    Files have to land in the order of arrival. Every key's state is kept beside
+    the alerts. A replayed batch starts from the state before it, so a stop
+    neither loses nor repeats an alert.
+    """
+    alerts = BatchLog(spark, f"{store_dir}/churn_alerts")
+    states = BatchLog(spark, f"{store_dir}/alert_states", newest_states)
+
+    def alert(batch: DataFrame, name: str) -> None:
+        before = states.read(but=name)
+        alerts.append(churn_alerts(batch, None if before is None else newest_states(before)), name)
+        states.append(newest_states(batch), name)
+
+    return _start(spark, source_dir, checkpoint_dir, available_now, alert)
+
+
+def read_alerts(spark: SparkSession, store_dir: str) -> DataFrame:
+    return _read(BatchLog(spark, f"{store_dir}/churn_alerts"), "stream_churn_alerts")
