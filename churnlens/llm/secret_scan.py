@@ -8,6 +8,7 @@ joined back to every path that holds the blob.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
 
@@ -43,7 +44,7 @@ RULES = (
     # Shorter runs can't match, so the pattern skips them itself.
     SecretRule("hex", r"[0-9a-f]{24,}", 24),
 )
-RULES_VERSION = "2024.1"
+RULES_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]  # changed rules scan every text again
 
 
 def find_secrets(text: str, rules=RULES) -> list[tuple[str, int, int]]:
