@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnlens.operators import evaluation, risk
-from churnlens.session import ensure_checkpoint_dir
+from churnlens.operators import calibration, evaluation, risk
+from churnlens.session import ensure_checkpoint_dir, new_run_dir
+from churnlens.sources.store import Store
 from churnlens.sources.tables import Tables
 
 
@@ -66,6 +68,15 @@ def calibration_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.calibration(_scored(spark, tables_dir))
 
 
+def calibrate_risk_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every current score corrected to the actual churn rate; return the correction of each score level."""
+    store = Store(spark, out_dir or new_run_dir(spark, "calibrate_risk_scores"))
+    store.write("current_scores", latest_risk_scores(spark, tables_dir).filter(~F.isnan("churn_probability")))
+    scored = store.read("current_scores")
+    store.write("calibrated_scores", calibration.calibrate(scored, calibration.fit_calibration(scored)))
+    return calibration.calibrated_levels(store.read("calibrated_scores"))
+
+
 def _dashboard(spark, tables_dir):
     t = Tables(spark, tables_dir)
     return t, risk.dashboard_scores(t.risk_scores, t.subscribers)
