@@ -15,6 +15,7 @@ import math
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 from churnlens.llm.workers import thrifty
 
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED = 400_000  # beginnings of parts that a task keeps before it starts anew
-LONGEST_REMEMBERED = 64  # characters; longer parts are rare, and their beginnings would take the square of that
+REMEMBERED = 400_000  # parts that a task keeps before it starts anew
+GROUPED = 2_000_000  # characters of texts whose new parts are worked out together
+LONGEST_REMEMBERED = 64  # characters; longer parts are rare and would take much memory
 _PART = re.compile(r" *[A-Za-zÀ-ɏ]+| *[^ A-Za-zÀ-ɏ]+| +")
 _INFINITY = float("inf")
 
@@ -68,13 +70,13 @@ def load_pieces(path: str | None = None) -> PieceModel:
 
 
 class _Forward(dict):
-    """Forward Viterbi over texts' parts: for each beginning of a part, its two best scores and the best one's ids.
+    """Forward Viterbi over texts' parts: for each part its best score, the second best one's gap to it, and the best ids.
 
-    Parts that begin alike share these, so only what is new of a part is worked out.
+    Words recur, so a part that was seen before is only looked up.
     """
 
     def __init__(self, model: PieceModel):
-        super().__init__({"": (0.0, -_INFINITY, b"")})
+        super().__init__()
         self.model = model
         # By piece, and None for ends of pieces that are none themselves; a missing text ends no piece.
         self.ends = {piece[k:]: None for piece in model.pieces for k in range(1, len(piece))}
@@ -85,21 +87,58 @@ class _Forward(dict):
         data = character.encode("utf-8", "replace")
         return self.model.unknown * len(data), array("i", [self.model.bytes[b] for b in data]).tobytes()
 
-    def lattice(self, part: str) -> tuple[list[float], float, bytes]:
-        """Best score of every beginning of the part; second best score and best ids of the whole."""
-        scores, seconds, back = [0.0], [-_INFINITY], [(0, b"")]
-        for end in range(1, len(part) + 1):
-            ways = [(scores[start] + score, start, ids) for start, score, ids in self.pieces_before(part, end)]
-            best = max(ways, key=lambda way: way[0])
-            others = [way[0] for way in ways if way is not best]
-            scores.append(best[0])
-            seconds.append(max([*others, *(seconds[start] + score - scores[start] for score, start, _ in ways)]))
-            back.append(best[1:])
+    def lattice(self, part: str, known=None) -> tuple[list[float], float, bytes]:
+        """Best score of every beginning of the part; gap to the second best score and best ids of the whole.
+
+        `known` holds the lists of scores, second scores and last pieces of a
+        beginning of the part, and is brought up to the whole part.
+        """
+        scores, seconds, back = known or ([0.0], [-_INFINITY], [None])
+        find = self.ends.get
+        for end in range(len(scores), len(part) + 1):
+            best = second = -_INFINITY
+            way = None
+            for start in range(end - 1, -1, -1):
+                found = find(part[start:end], False)
+                if not found:
+                    if start == end - 1:
+                        found = self.spelt(part[start])
+                    elif found is None:
+                        continue
+                    else:
+                        break
+                gain, piece = found
+                score = scores[start] + gain
+                if score > best:
+                    other = seconds[start] + gain
+                    second = best if best > other else other
+                    best, way = score, (start, piece)
+                elif score > second:
+                    second = score
+            scores.append(best)
+            seconds.append(second)
+            back.append(way)
         ids, at = [], len(part)
         while at:
             at, piece = back[at]
             ids.append(piece)
-        return scores, seconds[-1], b"".join(reversed(ids))
+        ids.reverse()
+        return scores, scores[-1] - seconds[-1], b"".join(ids)
+
+    def learn(self, parts: set[str]) -> None:
+        """Work out new parts in alphabetical order, so that each takes over the beginning it shares with the last one."""
+        known, last = ([0.0], [-_INFINITY], [None]), ""
+        for part in sorted(part for part in parts if len(part) <= LONGEST_REMEMBERED and part not in self):
+            shared = 0
+            for a, b in zip(last, part):
+                if a != b:
+                    break
+                shared += 1
+            for values in known:
+                del values[shared + 1:]
+            scores, gap, ids = self.lattice(part, known)
+            self[part] = scores[-1], gap, ids
+            last = part
 
     def pieces_before(self, part: str, end: int):
         """(start, score, ids) of every piece that ends there, the shortest first."""
@@ -113,32 +152,8 @@ class _Forward(dict):
                 yield start, *piece
 
     def __missing__(self, part: str) -> tuple[float, float, bytes]:
-        if len(part) > LONGEST_REMEMBERED:
-            scores, second, ids = self.lattice(part)
-            return scores[-1], second, ids
-        ends, done = self.ends, len(part) - 1
-        while part[:done] not in self:
-            done -= 1
-        for end in range(done + 1, len(part) + 1):
-            best = second = -_INFINITY
-            for start in range(end - 1, -1, -1):
-                found = ends.get(part[start:end], False)
-                if not found:
-                    if start == end - 1:
-                        found = self.spelt(part[start])
-                    elif found is None:
-                        continue
-                    else:
-                        break
-                before = self[part[:start]]
-                score = before[0] + found[0]
-                if score > best:
-                    second = max(best, before[1] + found[0])
-                    best, ahead, piece = score, before[2], found[1]
-                elif score > second:
-                    second = score
-            result = self[part[:end]] = (best, second, ahead + piece)
-        return result
+        scores, gap, ids = self.lattice(part)
+        return scores[-1], gap, ids
 
 
 class Segmenter:
@@ -154,10 +169,7 @@ class Segmenter:
         Ways from a place to the end leave the queue in the order of their scores,
         so no more than the first n of each place can be part of a result.
         """
-        if len(part) > LONGEST_REMEMBERED:
-            ahead = self.forward.lattice(part)[0]
-        else:
-            ahead = [self.forward[part[:end]][0] for end in range(len(part) + 1)]
+        ahead = self.forward.lattice(part)[0]
         order, found, left = 0, [], [0] * (len(part) + 1)
         queue = [(-ahead[-1], 0, len(part), 0.0, None)]
         while queue and len(found) < n:
@@ -175,19 +187,40 @@ class Segmenter:
                     heapq.heappush(queue, (-(score + gain + ahead[start]), order, start, score + gain, (piece, way)))
         return found
 
+    def segment_all(self, texts: Iterable[str | None], n: int):
+        """The n best segmentations of each text in turn, None for a null text."""
+        group, size = [], 0
+        for text in texts:
+            group.append(self.split(text) if text else text)
+            size += len(text or "")
+            if size > GROUPED:
+                yield from self._segment_group(group, n)
+                group, size = [], 0
+        yield from self._segment_group(group, n)
+
+    def _segment_group(self, group: list, n: int):
+        if len(self.forward) > REMEMBERED:
+            self.forward.clear()
+        self.forward.learn(set().union(*filter(None, group)))
+        for parts in group:
+            yield None if parts is None else self.combine(parts, n)
+
+    def split(self, text: str) -> list[str]:
+        return _PART.findall(" " + text) if self.separable else [" " + text]
+
     def segment(self, text: str, n: int) -> list[tuple[bytes, float]]:
-        """(ids as 32-bit integers, score) of the n best segmentations of a text, the best first."""
-        if not text:
+        """The n best segmentations of one text."""
+        return next(self.segment_all([text], n))
+
+    def combine(self, parts: list[str] | str, n: int) -> list[tuple[bytes, float]]:
+        """(ids as 32-bit integers, score) of the n best segmentations of a text's parts, the best first."""
+        if not parts:
             return [(b"", 0.0)]
-        if len(self.forward) > REMEMBERED:
-            self.forward = _Forward(self.forward.model)
-        parts = _PART.findall(" " + text) if self.separable else [" " + text]
-        scores, seconds, ids = map(list, zip(*map(self.forward.__getitem__, parts)))
+        scores, gaps, ids = map(list, zip(*map(self.forward.__getitem__, parts)))
         total = math.fsum(scores)
         results = [(b"".join(ids), total)]
         if n == 1:
             return results
-        gaps = [best - second for best, second in zip(scores, seconds)]
         # Any of the n best differs from the best only in parts among the n - 1 of the smallest gaps.
         open_parts = [at for _, at in heapq.nsmallest(n - 1, zip(gaps, range(len(gaps)))) if gaps[at] < _INFINITY]
         options = [self.n_best(parts[at], n) for at in open_parts]
@@ -227,9 +260,9 @@ def encode_n_best(docs: DataFrame, model: PieceModel, n: int = 3, id_col: str =
         segmenter = Segmenter(model)
         for batch in batches:
             rows, ranks, scores, pieces, intact, missing = [], [], [], [], [], []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                found = segmenter.segment(text, n) if text is not None else [(b"", None)]
-                for rank, (ids, score) in enumerate(found, 1):
+            texts = batch.column("text").to_pylist()
+            for row, (text, found) in enumerate(zip(texts, segmenter.segment_all(texts, n))):
+                for rank, (ids, score) in enumerate(found or [(b"", None)], 1):
                     rows.append(row)
                     ranks.append(rank)
                     scores.append(score)
@@ -270,7 +303,7 @@ def _contents(model: PieceModel) -> list[bytes]:
 
 def _spell(ids, content: list[bytes]) -> str:
     """The text that was encoded as these ids."""
-    return b"".join([content[i] for i in ids])[1:].decode("utf-8", "replace")
+    return b"".join(map(content.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def decode(rows: DataFrame, model: PieceModel, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
