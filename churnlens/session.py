@@ -53,11 +53,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def on_own_disks(path: str, master: str) -> bool:
+    """Whether the path is a different folder on each machine of the cluster; a local session has only one machine."""
+    return path.startswith("file:") and master != "local" and not master.startswith("local[")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder of the session, set from its settings if needed.
 
     Uses the folder already set on the context, else `spark.checkpoint.dir`,
-    else a folder under the shared work folder.
+    else a folder under the shared work folder. Fails on a cluster whose work
+    folder is only Spark's default on each machine's own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -65,6 +71,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None)
+    if not configured and not spark.conf.get(WORK_DIR_CONF, None) and on_own_disks(work_root(spark), sc.master):
+        raise ValueError(f"executors do not share {work_root(spark)}: set spark.checkpoint.dir to a shared folder")
     target = configured or f"{work_root(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
