@@ -59,6 +59,12 @@ def test_split_is_exact_and_stratified(training):
     assert sum(quotas.values()) == -(-n // 5)
 
 
+def test_training_rows_are_read_in_splits_of_stored_columns(training):
+    assert training.rows.inputFiles()
+    plain = training.rows.select("customerID", "label", "is_test")
+    assert "f_0" not in plain._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_scaling_uses_population_deviation(training):
     train = training.part(False).toPandas()
     scaling = models.fit_scaling(training.part(False), training.spec)
