@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.operators.encoding import DesignSpec
-from churnlens.operators.models import LINEAR_SCORE
+from churnlens.operators.models import LINEAR_SCORE, PARTS
 
 
 def attribute_contributions(model: PipelineModel, spec: DesignSpec) -> dict[str, Column]:
@@ -19,12 +16,7 @@ def attribute_contributions(model: PipelineModel, spec: DesignSpec) -> dict[str,
     The columns hold for rows that the linear model has transformed. Together
     with the intercept they sum to the log-odds.
     """
-    coefficients, _ = model.linear_terms
-    owners = [*spec.numerics, *(c for c in spec.categoricals for _ in spec.levels[c])]
-    parts = {attribute: [F.lit(0.0)] for attribute in [*spec.numerics, *spec.categoricals]}
-    for i, (owner, coefficient) in enumerate(zip(owners, coefficients)):
-        parts[owner].append(F.col(f"z_{i}") * F.lit(coefficient))
-    return {attribute: reduce(add, terms) for attribute, terms in parts.items()}
+    return {attribute: F.col(PARTS)[i] for i, attribute in enumerate([*spec.numerics, *spec.categoricals])}
 
 
 def score_reasons(model: PipelineModel, spec: DesignSpec, rows: DataFrame, keep: list[str], n: int = 3) -> DataFrame:
