@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import evaluation, features, joins, models
-from churnlens.operators.encoding import design_matrix, fit_design
+from churnlens.operators.blocks import Shape
+from churnlens.operators.encoding import PLACES, DesignSpec, design_matrix, fit_design, short_stage
 from churnlens.operators.sampling import class_quotas
 from churnlens.plans import modeling
 from churnlens.sources.tables import MissingInputError, Tables
@@ -143,3 +144,21 @@ def test_missing_model_and_features_name_the_job(spark, tmp_path):
     ws = modeling.Workspace(spark, str(tmp_path / "ws"))
     with pytest.raises(MissingInputError, match="build_feature_table"):
         modeling.read_features(ws)
+
+
+def test_sums_over_levels_are_those_of_the_whole_design():
+    rng = np.random.default_rng(6)
+    shape = Shape(1, [3, 0, 2])
+    places = np.column_stack([rng.integers(0, n + 1, 200) for n in shape.levels])
+    weight, values = rng.random(200), rng.random(5)
+    entries = shape.expand(np.zeros((200, 1)), places)[:, 1:]
+    assert np.allclose(shape.level_values(places.T, values), entries @ values)
+    assert np.allclose(shape.level_sums(places.T, weight), weight @ entries)
+    assert np.allclose(shape.level_pairs(places.T, weight), entries.T @ (entries * weight[:, None]))
+
+
+def test_places_of_levels_with_missing_unknown_and_dropped_values(spark):
+    spec = DesignSpec(["n"], {"a": ["it's", "y"], "b": []}, ["a", "b"])
+    rows = spark.createDataFrame([(1, "y", "x"), (2, "it's", None), (3, None, "x"), (4, "z", "x")], "n int, a string, b string")
+    found = short_stage(spec).transform(rows).orderBy("n")
+    assert [r[0] for r in found.select(PLACES).collect()] == [[2, 0], [1, 0], [0, 0], [0, 0]]
