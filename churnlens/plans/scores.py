@@ -15,6 +15,7 @@ from churnlens.operators.rescoring import current_scores, due_subscribers
 from churnlens.plans import modeling
 from churnlens.plans.modeling import Workspace
 from churnlens.schema import KEY
+from churnlens.session import partitions_for
 from churnlens.sources.store import path_exists
 
 SCORE_COLUMNS = [KEY, "model", "run_id", "scored_at", "churn_probability"]
@@ -103,8 +104,9 @@ def rescore_stale(ws: Workspace, feed: DataFrame, risk_scores: DataFrame) -> Dat
     due = due_subscribers(latest_state(feed), current_scores(scores, models.LOGISTIC))
     arrived = feed.agg(F.max("received_at").alias("scored_at"))
     scored = models.score_rows(fitted, models.feed_feature_rows(due), [KEY, "record_id", "reason", "old_probability"])
-    (scored.crossJoin(F.broadcast(arrived))  # one row
-     .withColumn("model", F.lit(models.LOGISTIC)).withColumn("run_id", F.lit(run).cast("long"))
-     .select(*SCORE_COLUMNS, "record_id", "reason", "old_probability").write.mode("append").parquet(folder))
+    with partitions_for(ws.spark, max(feed.count(), risk_scores.count())):
+        (scored.crossJoin(F.broadcast(arrived))  # one row
+         .withColumn("model", F.lit(models.LOGISTIC)).withColumn("run_id", F.lit(run).cast("long"))
+         .select(*SCORE_COLUMNS, "record_id", "reason", "old_probability").write.mode("append").parquet(folder))
     return (ws.spark.read.parquet(folder).filter(F.col("run_id") == run)
             .select(KEY, "record_id", "reason", "old_probability", "churn_probability"))
