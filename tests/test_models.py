@@ -162,3 +162,9 @@ def test_places_of_levels_with_missing_unknown_and_dropped_values(spark):
     rows = spark.createDataFrame([(1, "y", "x"), (2, "it's", None), (3, None, "x"), (4, "z", "x")], "n int, a string, b string")
     found = short_stage(spec).transform(rows).orderBy("n")
     assert [r[0] for r in found.select(PLACES).collect()] == [[2, 0], [1, 0], [0, 0], [0, 0]]
+
+
+def test_training_rows_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(models, "PARTITION_ROWS", 50)
+    stored = models._fixed_rows(spark.range(1000).coalesce(1))
+    assert len(stored.inputFiles()) == 20 and stored.select("_row").distinct().count() == 1000
