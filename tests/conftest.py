@@ -3,6 +3,8 @@ import tempfile
 
 import pytest
 
+from churnlens.operators import forest, models
+from churnlens.operators.blocks import pack_rows
 from churnlens.session import local_session
 
 
@@ -22,6 +24,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture()
+def packed(monkeypatch):
+    """Grows by one whenever training rows are packed."""
+    found = []
+    for module in (models, forest):
+        monkeypatch.setattr(module, "pack_rows", lambda *given: found.append(given) or pack_rows(*given))
+    return found
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(data_root(), "sf0.001")

@@ -164,6 +164,12 @@ def test_places_of_levels_with_missing_unknown_and_dropped_values(spark):
     assert [r[0] for r in found.select(PLACES).collect()] == [[2, 0], [1, 0], [0, 0], [0, 0]]
 
 
+def test_both_models_are_fitted_on_rows_packed_once(spark, sf001, packed):
+    ws, _ = modeling._features_from_tables(spark, sf001, "test_packed_once")
+    assert modeling.train_models(ws, num_trees=2, max_depth=3).count() == 2
+    assert len(packed) == 1
+
+
 def test_training_rows_are_dealt_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(models, "PARTITION_ROWS", 50)
     stored = models._fixed_rows(spark.range(1000).coalesce(1))
