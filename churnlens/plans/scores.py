@@ -34,27 +34,28 @@ def compare_remedies(ws: Workspace) -> DataFrame:
     train, test = ts.part(False), ts.part(True)
     counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     rows = sum(counts.values())
-    plain = models.fit_logistic(ts)
-    models.save_model(plain, ts.spec, ws.model_path(models.LOGISTIC))
-
-    scaling = models.fit_scaling(train, ts.spec)
-    missing = max(counts.get(0, 0) - counts.get(1, 0), 0) if counts.get(1) else 0
-    added = synthetic_rows(models.design_rows(train.filter("label = 1"), ts.spec, "_row"), missing, scaling)
-    # Synthetic rows are written once, since each step of the fit reads them.
-    ws.store.write("synthetic_churners", added.withColumn("label", F.lit(1)))
-    added = ws.store.read("synthetic_churners")
-
-    scored_train = models.positive_probability(plain, train).select(F.lit("plain").alias("model"), "label", "score")
-    cut = best_threshold(scored_train)
-    tuned = models.THRESHOLD if cut is None else cut
-    models.save_threshold(ws.spark, ws.model_path(models.LOGISTIC), tuned)
-
-    remedies = [
-        ("none", plain, models.THRESHOLD, rows),
-        ("class_weight", models.fit_logistic(ts, weights=balanced_weights(counts)), models.THRESHOLD, rows),
-        ("oversampling", models.fit_logistic(ts, added=added), models.THRESHOLD, rows + missing),
-        ("threshold", plain, tuned, rows),
-    ]
+    with models.kept_packed(ts) as kept:
+        plain = models.fit_logistic(kept)
+        models.save_model(plain, ts.spec, ws.model_path(models.LOGISTIC))
+
+        scaling = models.fit_scaling(train, ts.spec)
+        missing = max(counts.get(0, 0) - counts.get(1, 0), 0) if counts.get(1) else 0
+        added = synthetic_rows(models.design_rows(train.filter("label = 1"), ts.spec, "_row"), missing, scaling)
+        # Synthetic rows are written once, since each step of the fit reads them.
+        ws.store.write("synthetic_churners", added.withColumn("label", F.lit(1)))
+        added = ws.store.read("synthetic_churners")
+
+        scored_train = models.positive_probability(plain, train).select(F.lit("plain").alias("model"), "label", "score")
+        cut = best_threshold(scored_train)
+        tuned = models.THRESHOLD if cut is None else cut
+        models.save_threshold(ws.spark, ws.model_path(models.LOGISTIC), tuned)
+
+        remedies = [
+            ("none", plain, models.THRESHOLD, rows),
+            ("class_weight", models.fit_logistic(kept, weights=balanced_weights(counts)), models.THRESHOLD, rows),
+            ("oversampling", models.fit_logistic(kept, added=added), models.THRESHOLD, rows + missing),
+            ("threshold", plain, tuned, rows),
+        ]
     scored = reduce(DataFrame.unionByName, [
         models.positive_probability(fitted, test).select(
             F.lit(name).alias("model"), "label", "score", (F.col("score") >= threshold).cast("int").alias("prediction"))
